@@ -27,6 +27,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -168,10 +169,10 @@ def confusion_matrix(spark: SparkSession, base_dir: str, region: str = DEFAULT_R
 
 
 class RandomFourierFeatures(Transformer):
-    """Maps the feature vector to cos(W x + b) x sqrt(2 / D), approximating an RBF kernel.
+    """Maps the features to sqrt(2 / D) cos(W x + b), approximating an RBF kernel.
 
-    W and b are drawn once from a seeded generator and applied as column
-    expressions, so scoring stays inside Spark's generated code.
+    W ~ N(0, 2γ) and b ~ U(0, 2π) are drawn once from a seeded generator;
+    each Arrow batch is projected with one matrix product inside a pandas UDF.
     """
 
     def __init__(self, n_features: int, gamma: float, n_components: int = 200, seed: int = 7,
@@ -184,15 +185,17 @@ class RandomFourierFeatures(Transformer):
         self.output_col = output_col
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        xs = [F.col(c).cast("double") for c in self.input_cols]
-        scale = math.sqrt(2.0 / len(self.b))
-        comps = []
-        for row, off in zip(self.w, self.b):
-            dot = F.lit(float(off))
-            for wj, xj in zip(row, xs):
-                dot = dot + F.lit(float(wj)) * xj
-            comps.append(F.cos(dot) * F.lit(scale))
-        return dataset.withColumn(self.output_col, array_to_vector(F.array(*comps)))
+        w, b = self.w, self.b
+        scale = math.sqrt(2.0 / len(b))
+
+        @F.pandas_udf("array<double>")
+        def project(x: pd.Series) -> pd.Series:
+            m = np.stack(x.to_numpy()) if len(x) else np.empty((0, w.shape[1]))
+            z = np.cos(m @ w.T + b) * scale
+            return pd.Series(list(z))
+
+        xs = F.array(*[F.col(c).cast("double") for c in self.input_cols])
+        return dataset.withColumn(self.output_col, array_to_vector(project(xs)))
 
 
 def _assembler() -> VectorAssembler:
