@@ -257,26 +257,47 @@ def correlation_matrix(spark: SparkSession, base_dir: str, region: str = DEFAULT
 
 
 def correlations(df: DataFrame, columns) -> DataFrame:
-    """One aggregate computing every pair's correlation over rows where both are non-null.
+    """Pearson correlation of every ordered pair over the rows where both are non-null (long form).
 
+    One pass over ``df`` computes, for each unordered pair, the count and the
+    five sums of the pairwise-complete rows; correlations follow from these
+    moments on the driver (the diagonal is 1 wherever the column varies).
     Null when fewer than two such rows or either side is constant there.
     """
+    spark = df.sparkSession
     cols = list(columns)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
-    for a in cols:
-        for b in cols:
-            xa = F.col(a).cast("double")
-            xb = F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull()
-            pa = F.when(both, xa)
-            pb = F.when(both, xb)
-            cov = F.covar_samp(pa, pb)
-            sd = F.stddev_samp(pa) * F.stddev_samp(pb)
-            aggs.append(F.when(F.count(pa) >= 2, F.try_divide(cov, F.when(sd > 0, sd))).alias(f"{a}|{b}"))
-    wide = df.agg(*aggs)
-    long_df = wide.unpivot([], [f"{a}|{b}" for a in cols for b in cols], "pair", "corr")
-    parts = F.split("pair", r"\|")
-    return long_df.select(parts[0].alias("col_a"), parts[1].alias("col_b"), F.col("corr").cast("double"))
+    for n, (a, b) in enumerate(pairs):
+        xa = F.col(a).cast("double")
+        xb = F.col(b).cast("double")
+        both = xa.isNotNull() & xb.isNotNull()
+        pa, pb = F.when(both, xa), F.when(both, xb)
+        aggs += [
+            F.count(pa).alias(f"n{n}"),
+            F.avg(pa).alias(f"ma{n}"),
+            F.avg(pb).alias(f"mb{n}"),
+        ]
+    means = df.agg(*aggs).collect()[0]
+    # Second pass: centred sums, which stay accurate for large values.
+    sums = []
+    for n, (a, b) in enumerate(pairs):
+        xa = F.col(a).cast("double")
+        xb = F.col(b).cast("double")
+        both = xa.isNotNull() & xb.isNotNull()
+        da = F.when(both, xa - F.lit(means[f"ma{n}"] or 0.0))
+        db = F.when(both, xb - F.lit(means[f"mb{n}"] or 0.0))
+        sums += [F.sum(da * db).alias(f"sab{n}"), F.sum(da * da).alias(f"saa{n}"), F.sum(db * db).alias(f"sbb{n}")]
+    moments = df.agg(*sums).collect()[0]
+    out = {}
+    for n, (a, b) in enumerate(pairs):
+        cnt, sab, saa, sbb = means[f"n{n}"], moments[f"sab{n}"], moments[f"saa{n}"], moments[f"sbb{n}"]
+        value = None
+        if cnt >= 2 and saa and sbb and saa > 0 and sbb > 0:
+            value = max(-1.0, min(1.0, sab / (saa * sbb) ** 0.5))
+        out[(a, b)] = out[(b, a)] = value
+    rows = [(a, b, out[(a, b)]) for a in cols for b in cols]
+    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def label_correlations(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:
