@@ -31,6 +31,7 @@ JOBS = {
     "last_purchase": segments.last_purchase_table,
     "rfm_table": segments.rfm_table,
     "profile_order_lines": lines.profile_order_lines,
+    "quarantine_lines": lines.quarantined_lines,
 }
 ORDERED = {"lines_per_region", "top_regions", "latest_lines"}
 

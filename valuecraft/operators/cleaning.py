@@ -53,11 +53,15 @@ def parse_lines(raw: DataFrame) -> DataFrame:
 
 
 def usable_line() -> Column:
-    """Condition for a parsed row to be a clean line (before de-duplication)."""
+    """Condition for a parsed row to be a clean line (before de-duplication).
+
+    A null quantity fails (a null condition keeps no row); the product and
+    quantity tests reach the Parquet scan as pushed filters.
+    """
     return (
         (F.col("created_kind") != "bad")
         & F.col("product_id").isNotNull()
-        & F.coalesce(F.col("quantity") > 0, F.lit(False))
+        & (F.col("quantity") > 0)
     )
 
 

@@ -222,6 +222,11 @@ UNION ALL
 SELECT 'clean', 'year_month', 'max', CAST(max(year_month) AS DOUBLE) FROM clean
 """
 
+QUARANTINE_LINES_SQL = CLEAN_LINES_CTE.replace("), clean AS (", "), unused AS (") + """
+SELECT DISTINCT line_id, order_id, created, region, export_id, loaded_at, 'unparseable created' AS reason
+FROM parsed WHERE c IS NOT NULL AND c <> '' AND ts IS NULL
+"""
+
 # Query name -> reference statement, for the jobs above.
 LINES_SQL = {
     "ingest_order_lines": CLEAN_LINES_SQL,
@@ -245,4 +250,5 @@ LINES_SQL = {
     "rfm_table": RFM_TABLE_SQL,
     "winsorize_ltv": WINSORIZE_LTV_SQL,
     "profile_order_lines": PROFILE_ORDER_LINES_SQL,
+    "quarantine_lines": QUARANTINE_LINES_SQL,
 }
