@@ -66,8 +66,15 @@ def usable_line() -> Column:
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
-    """One row per ``line_id``. Copies are identical, so any survivor is the same row."""
-    return df.dropDuplicates(["line_id"])
+    """One row per ``line_id``: rows that share a ``line_id`` are identical copies.
+
+    Because copies agree in every column, grouping on all carried columns
+    is the same as keeping one row per ``line_id``; it runs as a hash
+    aggregation with a map-side pre-merge (keeping the first of each column
+    instead would force a sort-based aggregate for string and wide decimal
+    columns).
+    """
+    return df.distinct()
 
 
 def clean_lines(raw: DataFrame, where: Column | None = None, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
