@@ -1,0 +1,49 @@
+"""Small row and column steps used by the jobs, as named DataFrame functions.
+
+Each is a single Catalyst operator, so filters on raw columns reach the
+Parquet scan and projections prune what is read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from valuecraft.operators.cleaning import region_is, ts_in_window
+
+
+def drop_missing(df: DataFrame, col: str = "product_id") -> DataFrame:
+    """Rows whose ``col`` is present; nulls elsewhere survive."""
+    return df.filter(F.col(col).isNotNull())
+
+
+def keep_positive(df: DataFrame, col: str = "quantity") -> DataFrame:
+    """Rows with ``col > 0``: zero, negative (returns) and null are dropped."""
+    return df.filter(F.col(col) > 0)
+
+
+def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep and rename columns: ``{source_name: new_name}``, in mapping order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def filter_region(df: DataFrame, region: str) -> DataFrame:
+    """Rows whose region text equals ``region`` exactly (case, spaces and Unicode form count)."""
+    return df.filter(region_is(region))
+
+
+def filter_window(df: DataFrame, start, end, col: str = "ts") -> DataFrame:
+    """Rows with ``start <= col < end``; null times never match."""
+    return df.filter(ts_in_window(start, end, col))
+
+
+def filter_below(df: DataFrame, col: str, limit) -> DataFrame:
+    """Rows with ``col`` strictly below ``limit``."""
+    return df.filter(F.col(col) < F.lit(limit))
+
+
+def fill_missing(df: DataFrame, cols, value=0) -> DataFrame:
+    """Replace nulls in ``cols`` with ``value`` (typed to each column)."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType)) for c in cols})

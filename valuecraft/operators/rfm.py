@@ -34,10 +34,13 @@ def account_activity(
     partition_cols: Sequence[str] = (),
     feature_window: tuple | None = None,
     label_window: tuple | None = None,
+    distinct_col: str | None = None,
 ) -> DataFrame:
     """``(partition..., key, last_ts, frequency, revenue[, window_lines, window_revenue])``.
 
-    ``frequency`` counts lines with a time (lines, not distinct orders).
+    ``frequency`` counts lines with a time (lines, not distinct orders);
+    with ``distinct_col`` it counts distinct values of that column instead
+    (orders, when the lines carry an order number).
     With ``feature_window`` the three metrics use only lines inside it and
     only accounts with such a line are kept. With ``label_window`` the same
     pass also sums each account's revenue inside that window
@@ -45,9 +48,13 @@ def account_activity(
     aggregation serves features and label alike.
     """
     feat = ts_in_window(*feature_window) if feature_window is not None else F.lit(True)
+    if distinct_col is None:
+        frequency = F.count(F.when(feat, F.col("ts")))
+    else:
+        frequency = F.count_distinct(F.when(feat & F.col("ts").isNotNull(), F.col(distinct_col)))
     aggs = [
         F.max(F.when(feat, F.col("ts"))).alias("last_ts"),
-        F.count(F.when(feat, F.col("ts"))).alias("frequency"),
+        frequency.alias("frequency"),
         F.coalesce(F.sum(F.when(feat, F.col("amount"))), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
         F.count_if(feat).alias("_feature_lines"),
     ]
