@@ -66,15 +66,15 @@ def usable_line() -> Column:
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
-    """One row per ``line_id``: rows that share a ``line_id`` are identical copies.
+    """One row per ``line_id``; rows that share a ``line_id`` are identical copies.
 
-    Because copies agree in every column, grouping on all carried columns
-    is the same as keeping one row per ``line_id``; it runs as a hash
-    aggregation with a map-side pre-merge (keeping the first of each column
-    instead would force a sort-based aggregate for string and wide decimal
-    columns).
+    Keyed on ``line_id`` alone, so the shuffle spreads evenly whatever the
+    other columns hold. Measured against grouping on every carried column
+    (a hash aggregate over wide string and decimal keys), this was faster
+    on the line table, where almost every key is unique and a map-side
+    pre-merge saves little.
     """
-    return df.distinct()
+    return df.dropDuplicates(["line_id"])
 
 
 def clean_lines(raw: DataFrame, where: Column | None = None, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
