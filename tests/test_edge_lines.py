@@ -16,7 +16,7 @@ from valuecraft.sources.tables import ORDER_LINES_SCHEMA
 REGION = "Hyderabad"
 LOADED = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 
-# (order_id, created, region, product_id, quantity, unit_price_net)
+# Order lines made up for the test: (order_id, created, region, product_id, quantity, unit_price_net)
 EDGE_ROWS = [
     (1, "2018-03-01 00:00:00", "Hyderabad", 10, 2, "50"),
     (1, "2018-03-01 18:00:00", "Hyderabad", 11, 1, "20"),

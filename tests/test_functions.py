@@ -18,6 +18,7 @@ from valuecraft.functions.columns import (
     value_segment,
 )
 
+# Order-time texts made up for the test, malformed ones included.
 CREATED_CASES = [
     ("2018-03-01 10:15:00", dt.datetime(2018, 3, 1, 10, 15), "ok"),
     ("2018-03-01T10:15:00", dt.datetime(2018, 3, 1, 10, 15), "ok"),
@@ -49,7 +50,7 @@ def test_parse_created(spark):
         assert (r["ts"], r["k"]) == (ts, kind), text
 
 
-# Typed form values; some are deliberately malformed, as users type them.
+# Form values made up for the test; some are deliberately malformed, as users type them.
 FIELD_CASES = [
     ("10", 10), (" 12 ", 12), ("\t19\n", 19), ("+7", 7), ("-3", -3), ("007", 7),
     ("12.5", None), ("abc", None), (None, None), ("", None), ("1e3", None), ("12,000", None),

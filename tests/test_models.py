@@ -12,6 +12,7 @@ from valuecraft.plans import modeling
 
 
 def test_metrics_fixture(spark):
+    # Labels and predictions made up for the test.
     rows = [("test", 0, 0), ("test", 0, 1), ("test", 1, 1), ("test", 1, 1), ("test", 2, 1)]
     df = spark.createDataFrame(rows, "split string, label int, prediction int")
     acc = {r["split"]: r for r in E.accuracy_by_split(df).collect()}
@@ -65,7 +66,7 @@ def test_knn_with_fewer_train_rows_than_k(spark):
 
 @pytest.fixture(scope="module")
 def separable(spark):
-    # 90 rows: features id and id % 7, label floor(id / 30); the other features are constant.
+    # Made-up accounts: 90 rows, features id and id % 7, label floor(id / 30); other features constant.
     rows = []
     for i in range(90):
         rows.append((i, i, i % 7, 1, 0, 1.0, 0, 0, 0, i // 30, "train"))
