@@ -45,23 +45,32 @@ def brute_knn(train, test, k):
     return out
 
 
-@pytest.mark.parametrize("chunk_rows", [3, 1000])
-def test_knn_vote_matches_brute_force(spark, chunk_rows):
+@pytest.mark.parametrize(
+    "opts",
+    [
+        {"method": "scan", "chunk_rows": 3},
+        {"method": "scan", "chunk_rows": 1000},
+        {"method": "banded", "band_rows": 10, "shard_rows": 4},
+        {"method": "banded", "band_rows": 25, "shard_rows": 1000},
+    ],
+)
+def test_knn_vote_matches_brute_force(spark, opts):
     rng = np.random.default_rng(5)
     feats = ["a", "b"]
     train = [(i, [float(rng.integers(0, 6)), float(rng.integers(0, 6))], int(rng.integers(0, 3))) for i in range(80)]
     test = [(1000 + i, [float(rng.integers(0, 6)), float(rng.integers(0, 6))]) for i in range(17)]
     tdf = spark.createDataFrame([(k, x[0], x[1], lab) for k, x, lab in train], "order_id long, a double, b double, label int")
     qdf = spark.createDataFrame([(k, x[0], x[1]) for k, x in test], "order_id long, a double, b double")
-    got = {r["order_id"]: r["prediction"] for r in knn_vote(tdf.repartition(4), qdf, feats, k=5, chunk_rows=chunk_rows).collect()}
+    got = {r["order_id"]: r["prediction"] for r in knn_vote(tdf.repartition(4), qdf, feats, k=5, **opts).collect()}
     assert got == brute_knn(train, test, 5)
 
 
 def test_knn_with_fewer_train_rows_than_k(spark):
     tdf = spark.createDataFrame([(1, 0.0, 0.0, 2), (2, 1.0, 1.0, 1)], "order_id long, a double, b double, label int")
     qdf = spark.createDataFrame([(9, 0.2, 0.2)], "order_id long, a double, b double")
-    got = knn_vote(tdf, qdf, ["a", "b"], k=5).collect()
-    assert [(r["order_id"], r["prediction"]) for r in got] == [(9, 1)]
+    for method in ("scan", "banded"):
+        got = knn_vote(tdf, qdf, ["a", "b"], k=5, method=method, band_rows=1).collect()
+        assert [(r["order_id"], r["prediction"]) for r in got] == [(9, 1)]
 
 
 @pytest.fixture(scope="module")
