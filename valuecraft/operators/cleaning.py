@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuecraft.functions.columns import line_amount, ntz_literal, parse_created, strip_space, year_month
 
@@ -35,21 +36,26 @@ CLEAN_COLUMNS = (
 QUARANTINE_COLUMNS = ("line_id", "order_id", "created", "region", "export_id", "loaded_at", "reason")
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
-    """Add ``ts``, ``created_kind``, ``amount`` and ``year_month`` to raw rows (one narrow stage)."""
-    parsed = raw.withColumns(
-        {
-            "ts": parse_created("created"),
-            "amount": line_amount("quantity", "unit_price_net"),
-        }
-    )
+def with_time(raw: DataFrame) -> DataFrame:
+    """Add the parsed order time ``ts`` and ``created_kind`` ('ok', 'blank' or 'bad')."""
+    parsed = raw.withColumn("ts", parse_created("created"))
     blank = strip_space("created")
     kind = (
         F.when(blank.isNull() | (blank == ""), F.lit("blank"))
         .when(F.col("ts").isNull(), F.lit("bad"))
         .otherwise(F.lit("ok"))
     )
-    return parsed.withColumns({"created_kind": kind, "year_month": year_month("ts")})
+    return parsed.withColumn("created_kind", kind)
+
+
+def with_derived(df: DataFrame) -> DataFrame:
+    """Add ``amount`` (quantity x price) and ``year_month`` (from ``ts``)."""
+    return df.withColumns({"amount": line_amount("quantity", "unit_price_net"), "year_month": year_month("ts")})
+
+
+def parse_lines(raw: DataFrame) -> DataFrame:
+    """Add ``ts``, ``created_kind``, ``amount`` and ``year_month`` to raw rows (one narrow stage)."""
+    return with_derived(with_time(raw))
 
 
 def usable_line() -> Column:
@@ -58,36 +64,43 @@ def usable_line() -> Column:
     A null quantity fails (a null condition keeps no row); the product and
     quantity tests reach the Parquet scan as pushed filters.
     """
-    return (
-        (F.col("created_kind") != "bad")
-        & F.col("product_id").isNotNull()
-        & (F.col("quantity") > 0)
-    )
+    return F.col("product_id").isNotNull() & (F.col("quantity") > 0) & (F.col("created_kind") != "bad")
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
     """One row per ``line_id``; rows that share a ``line_id`` are identical copies.
 
-    Keyed on ``line_id`` alone, so the shuffle spreads evenly whatever the
-    other columns hold. Measured against grouping on every carried column
-    (a hash aggregate over wide string and decimal keys), this was faster
-    on the line table, where almost every key is unique and a map-side
-    pre-merge saves little.
+    The shuffle is keyed on ``line_id``. Because copies agree in every
+    column, carried string columns join the key without changing the
+    result; every other carried column is fixed-width, so the aggregation
+    runs hash-based with a map-side pre-merge instead of sorting.
     """
-    return df.dropDuplicates(["line_id"])
+    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != "line_id"]
+    return df.dropDuplicates(["line_id", *text_cols])
+
+
+# Derived columns and the stored columns they are computed from after de-duplication.
+_DERIVED_FROM = {"amount": ("quantity", "unit_price_net"), "year_month": ("ts",)}
 
 
 def clean_lines(raw: DataFrame, where: Column | None = None, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
     """Clean lines of ``raw``, optionally restricted by ``where`` (raw or parsed columns).
 
     ``columns`` limits what is carried through the ``line_id`` shuffle; jobs
-    that aggregate ask only for the columns they read.
+    that aggregate ask only for the columns they read. ``amount`` and
+    ``year_month`` are computed after the shuffle from the narrow stored
+    columns, which keeps the wide decimal out of it.
     """
-    parsed = parse_lines(raw)
-    keep = usable_line() if where is None else usable_line() & where
-    cols = list(dict.fromkeys(("line_id", *columns)))
-    out = dedupe_lines(parsed.filter(keep).select(*cols))
-    return out.select(*columns)
+    parsed = with_time(raw)
+    # Cheap tests first: the time parsing then runs only on rows that could stay.
+    keep = usable_line() if where is None else where & usable_line()
+    carried = ["line_id"]
+    for c in columns:
+        carried.extend(_DERIVED_FROM.get(c, (c,)))
+    carried = list(dict.fromkeys(carried))
+    out = dedupe_lines(parsed.filter(keep).select(*carried))
+    derived = {c: e for c, e in (("amount", line_amount("quantity", "unit_price_net")), ("year_month", year_month("ts"))) if c in columns}
+    return out.withColumns(derived).select(*columns) if derived else out.select(*columns)
 
 
 def quarantine_lines(raw: DataFrame) -> DataFrame:

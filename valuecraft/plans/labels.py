@@ -259,42 +259,45 @@ def correlation_matrix(spark: SparkSession, base_dir: str, region: str = DEFAULT
 def correlations(df: DataFrame, columns) -> DataFrame:
     """Pearson correlation of every ordered pair over the rows where both are non-null (long form).
 
-    One pass over ``df`` computes, for each unordered pair, the count and the
-    five sums of the pairwise-complete rows; correlations follow from these
-    moments on the driver (the diagonal is 1 wherever the column varies).
-    Null when fewer than two such rows or either side is constant there.
+    Each row is spread into one ``(pair, a, b)`` row per unordered pair that
+    has both values, then two small grouped aggregates run per pair: means,
+    then centred sums of squares and products (accurate for large values).
+    The diagonal is 1 wherever the column varies. Null when fewer than two
+    rows have both values or either side is constant there.
     """
     spark = df.sparkSession
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for n, (a, b) in enumerate(pairs):
-        xa = F.col(a).cast("double")
-        xb = F.col(b).cast("double")
-        both = xa.isNotNull() & xb.isNotNull()
-        pa, pb = F.when(both, xa), F.when(both, xb)
-        aggs += [
-            F.count(pa).alias(f"n{n}"),
-            F.avg(pa).alias(f"ma{n}"),
-            F.avg(pb).alias(f"mb{n}"),
-        ]
-    means = df.agg(*aggs).collect()[0]
-    # Second pass: centred sums, which stay accurate for large values.
-    sums = []
-    for n, (a, b) in enumerate(pairs):
-        xa = F.col(a).cast("double")
-        xb = F.col(b).cast("double")
-        both = xa.isNotNull() & xb.isNotNull()
-        da = F.when(both, xa - F.lit(means[f"ma{n}"] or 0.0))
-        db = F.when(both, xb - F.lit(means[f"mb{n}"] or 0.0))
-        sums += [F.sum(da * db).alias(f"sab{n}"), F.sum(da * da).alias(f"saa{n}"), F.sum(db * db).alias(f"sbb{n}")]
-    moments = df.agg(*sums).collect()[0]
+    items = [
+        F.struct(F.lit(n).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+        for n, (a, b) in enumerate(pairs)
+    ]
+    long_df = (
+        df.select(F.explode(F.array(*items)).alias("p"))
+        .select("p.*")
+        .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    )
+    means = long_df.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("a").alias("ma"), F.avg("b").alias("mb")
+    ).collect()
+    # One row per column pair (at most columns squared), attached by broadcast.
+    mean_df = spark.createDataFrame([(r["pair"], r["ma"], r["mb"]) for r in means], "pair int, ma double, mb double")
+    da = F.col("a") - F.col("ma")
+    db = F.col("b") - F.col("mb")
+    sums = {
+        r["pair"]: r
+        for r in long_df.join(F.broadcast(mean_df), "pair")
+        .groupBy("pair")
+        .agg(F.sum(da * db).alias("sab"), F.sum(da * da).alias("saa"), F.sum(db * db).alias("sbb"))
+        .collect()
+    }
+    counts = {r["pair"]: r["n"] for r in means}
     out = {}
     for n, (a, b) in enumerate(pairs):
-        cnt, sab, saa, sbb = means[f"n{n}"], moments[f"sab{n}"], moments[f"saa{n}"], moments[f"sbb{n}"]
         value = None
-        if cnt >= 2 and saa and sbb and saa > 0 and sbb > 0:
-            value = max(-1.0, min(1.0, sab / (saa * sbb) ** 0.5))
+        m = sums.get(n)
+        if m is not None and counts[n] >= 2 and m["saa"] > 0 and m["sbb"] > 0:
+            value = max(-1.0, min(1.0, m["sab"] / (m["saa"] * m["sbb"]) ** 0.5))
         out[(a, b)] = out[(b, a)] = value
     rows = [(a, b, out[(a, b)]) for a in cols for b in cols]
     return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
