@@ -112,3 +112,17 @@ def test_rfm_all_regions_gives_each_region_its_own_anchor(spark, edge_dir):
     assert by[("Gurugram", 9)]["recency"] == 0
     assert by[("Delhi-West ", 10)]["recency"] == 0
     assert by[("Hyderabad", 1)]["recency"] == 183
+
+
+def test_region_spellings_group_variants(spark, tmp_path):
+    # Region spellings made up for the test: trailing space, lower case, decomposed accent.
+    composed, decomposed = "Saint-\u00c9lvarre", "Saint-E\u0301lvarre"
+    names = ["Delhi-West", "Delhi-West", "Delhi-West ", "delhi-west", composed, composed, decomposed, "Pune"]
+    rows = [(i, 1, "2018-01-01", r, 1, None, 1, Decimal("1"), 1, LOADED) for i, r in enumerate(names)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(os.path.join(folder, "order_lines.parquet"))
+    out = {r["region"]: r for r in lines.region_spellings(spark, folder).collect()}
+    assert {out[n]["region_group"] for n in ("Delhi-West", "Delhi-West ", "delhi-west")} == {"Delhi-West"}
+    assert out["Delhi-West"]["group_lines"] == 4 and out["Delhi-West"]["group_spellings"] == 3
+    assert out[decomposed]["region_group"] == composed and out[composed]["group_lines"] == 3
+    assert out["Pune"]["group_spellings"] == 1

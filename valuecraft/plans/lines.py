@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_REGION, LABEL_WINDOW, LIFETIME_PERIOD_END
-from valuecraft.functions.columns import ntz_micros, utc_micros
+from valuecraft.functions.columns import ntz_micros, strip_space, utc_micros
 from valuecraft.operators import describe as D
 from valuecraft.operators.cleaning import CLEAN_COLUMNS, clean_lines, quarantine_lines, region_is, ts_in_window
 from valuecraft.operators.rfm import lifetime_summary, revenue_sum, window_revenue
@@ -224,3 +224,25 @@ def profile_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     clean = desc_long.unionByName(keys).unionByName(month).select(F.lit("clean").alias("stage"), "*")
     return nulls.unionByName(clean)
+
+
+def region_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored region value with the branch group it spells, so analysts can see what exact matching splits.
+
+    Values are grouped under Spark's ``UNICODE_CI`` collation after trimming
+    surrounding white space: case differs, composed and decomposed accents,
+    and leading or trailing spaces all fall into one group. The group is
+    named by its most used spelling (ties by code points). Only the few
+    distinct region values reach the grouping, after one partial aggregate.
+    """
+    lines = all_clean_lines(spark, base_dir, ("region",)).filter(F.col("region").isNotNull())
+    per_value = lines.groupBy("region").agg(F.count(F.lit(1)).alias("n_lines"))
+    keyed = per_value.withColumn("group_key", F.collate(strip_space("region"), "UNICODE_CI"))
+    groups = keyed.groupBy("group_key").agg(
+        F.max_by("region", F.struct(F.col("n_lines"), F.lit(0) - F.length("region"))).alias("region_group"),
+        F.sum("n_lines").alias("group_lines"),
+        F.count(F.lit(1)).alias("group_spellings"),
+    )
+    return keyed.join(groups, "group_key").select(
+        "region", "region_group", "n_lines", "group_lines", F.col("group_spellings").cast("bigint")
+    )
