@@ -109,6 +109,26 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     return dedupe_lines(parsed.withColumn("reason", F.lit("unparseable created")).select(*QUARANTINE_COLUMNS))
 
 
+def sorted_lines(raw: DataFrame) -> DataFrame:
+    """Clean lines and quarantined rows from one scan and one shuffle, told apart by ``status``.
+
+    ``status`` is 'clean' or 'quarantine'. Rows that are neither (a missing
+    product, a quantity that is not positive) are dropped before the
+    shuffle; copies share a ``line_id`` and therefore a status, so one
+    de-duplication serves both. Clean rows carry the clean-line columns,
+    quarantined rows the raw time text and the reason.
+    """
+    parsed = with_time(raw)
+    bad = F.col("created_kind") == "bad"
+    keep = bad | usable_line()
+    base = [c for c in CLEAN_COLUMNS if c not in _DERIVED_FROM] + ["created"]
+    rows = parsed.filter(keep).select(*dict.fromkeys(base), F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")).alias("status"))
+    deduped = dedupe_lines(rows)
+    return with_derived(deduped).withColumn(
+        "reason", F.when(F.col("status") == "quarantine", F.lit("unparseable created"))
+    )
+
+
 def region_is(region: str) -> Column:
     """Exact match on the stored region text: case, spaces and Unicode form all count."""
     return F.col("region") == F.lit(region)

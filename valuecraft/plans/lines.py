@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from valuecraft.config import DEFAULT_REGION, LABEL_WINDOW, LIFETIME_PERIOD_END
 from valuecraft.functions.columns import ntz_micros, strip_space, utc_micros
 from valuecraft.operators import describe as D
-from valuecraft.operators.cleaning import CLEAN_COLUMNS, clean_lines, quarantine_lines, region_is, ts_in_window
+from valuecraft.operators.cleaning import (
+    CLEAN_COLUMNS,
+    QUARANTINE_COLUMNS,
+    clean_lines,
+    quarantine_lines,
+    region_is,
+    sorted_lines,
+    ts_in_window,
+)
 from valuecraft.operators.rfm import lifetime_summary, revenue_sum, window_revenue
 from valuecraft.sources.sinks import checkpointed, write_table
 from valuecraft.sources.tables import read_order_lines
@@ -30,14 +38,26 @@ def all_clean_lines(spark: SparkSession, base_dir: str, columns=CLEAN_COLUMNS) -
 def ingest_order_lines(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Clean the raw exports into the line table and quarantine unreadable rows.
 
-    Each run writes a complete new line table and a quarantine table (one
-    row per ``line_id``, raw text kept) under ``output_root``; the clean
-    table is returned.
+    One scan and one shuffle sort every row into clean lines and quarantined
+    rows; each run writes both as one new table partitioned by ``status``
+    under ``output_root`` (the clean table is ``status=clean``, the
+    quarantine ``status=quarantine``, one row per ``line_id`` with its raw
+    text). The clean table is returned.
     """
     raw = read_order_lines(spark, base_dir)
-    clean_path = write_table(clean_lines(raw), "order_lines_clean", output_root)
-    write_table(quarantine_lines(raw), "order_lines_quarantine", output_root)
-    return spark.read.parquet(clean_path)
+    sorted_rows = sorted_lines(raw).select(*CLEAN_COLUMNS, "created", "reason", "status")
+    path = write_table(sorted_rows, "order_lines_ingest", output_root, partition_by=("status",))
+    return ingested_clean(spark, path)
+
+
+def ingested_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The clean line table of an ingest run (partition ``status=clean``)."""
+    return spark.read.parquet(path).filter(F.col("status") == "clean").select(*CLEAN_COLUMNS)
+
+
+def ingested_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of an ingest run (partition ``status=quarantine``)."""
+    return spark.read.parquet(path).filter(F.col("status") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
