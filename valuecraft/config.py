@@ -73,10 +73,9 @@ def scratch_dir(spark: SparkSession, purpose: str, root: str | None = None, crea
     run's files; ``create=False`` leaves the folder for a writer to make.
     """
     root = root or scratch_root(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" in root and not root.startswith("file:"):
-        return f"{root.rstrip('/')}/{name}"
-    path = os.path.join(root.removeprefix("file:"), name)
+    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
     if create:
-        os.makedirs(path, exist_ok=False)
+        from valuecraft.sources.storage import make_dirs
+
+        make_dirs(spark, path)
     return path
