@@ -94,3 +94,22 @@ def test_ltv_classes_are_monotone(labelled):
     pairs = labelled.sort_values("ltv")[["ltv", "ltv_cluster"]].to_numpy()
     assert all(a[1] <= b[1] for a, b in zip(pairs, pairs[1:]))
     assert labelled["ltv"].notna().all()
+
+
+def test_segment_transitions_match_two_separate_segment_runs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from valuecraft.plans.segments import materialized_segments, region_lines
+
+    lines = region_lines(spark, sf001)
+    before, _ = materialized_segments(lines.filter(F.col("ts") < F.lit("2018-06-01 00:00:00").cast("timestamp_ntz")), "before")
+    after, _ = materialized_segments(lines, "after")
+    pairs = after.select("order_id", F.col("segment").alias("segment_after")).join(
+        before.select("order_id", F.col("segment").alias("segment_before")), "order_id", "left"
+    )
+    want = pairs.groupBy("segment_before", "segment_after").agg(F.count(F.lit(1)).alias("n_accounts"))
+
+    def rows(df):
+        return sorted((str(r["segment_before"]), str(r["segment_after"]), r["n_accounts"]) for r in df.collect())
+
+    assert rows(labels.segment_transitions(spark, sf001)) == rows(want)

@@ -23,16 +23,19 @@ from valuecraft.config import (
     SEGMENT_NAMES,
     WHISKER,
 )
-from valuecraft.functions.columns import segment_code
+from valuecraft.functions.columns import ntz_literal, segment_code
+from valuecraft.operators.rfm import revenue_sum, with_recency
 from valuecraft.operators import describe as D
 from valuecraft.operators.kmeans1d import fit_kmeans_1d, literal_rank
 from valuecraft.operators.quantiles import exact_quantiles
 from valuecraft.plans.lines import window_revenue_table
 from valuecraft.plans.segments import (
     SEGMENT_COLUMNS,
-    materialized_segments,
+    apply_metric_clusters,
+    fit_metric_clusters,
     region_lines,
     rfm_segments,
+    score_segments,
     segments_from_lines,
 )
 from valuecraft.sources.sinks import checkpointed, write_and_read
@@ -355,13 +358,43 @@ def one_hot_segments(spark: SparkSession, base_dir: str, region: str = DEFAULT_R
 def segment_transitions(
     spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION, split_at=LABEL_WINDOW[0]
 ) -> DataFrame:
-    """Accounts moving between segments from the state before ``split_at`` to the state over all history."""
+    """Accounts moving between segments from the state before ``split_at`` to the state over all history.
+
+    One aggregation over the region's lines yields both states per account
+    (all lines, and lines timed before ``split_at``); each state then gets
+    its own anchor and clusters, and the two segment columns are counted
+    together.
+    """
     lines = region_lines(spark, base_dir, region)
-    before, _ = materialized_segments(
-        lines.filter(F.col("ts") < F.lit(str(split_at)).cast("timestamp_ntz")), "segments_before"
+    before_cond = F.col("ts") < ntz_literal(split_at)
+    activity = checkpointed(
+        lines.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.max("ts").alias("last_ts"),
+            F.count("ts").alias("frequency"),
+            revenue_sum().alias("revenue"),
+            F.max(F.when(before_cond, F.col("ts"))).alias("b_last_ts"),
+            F.count(F.when(before_cond, F.col("ts"))).alias("b_frequency"),
+            F.coalesce(F.sum(F.when(before_cond, F.col("amount"))), F.lit(0)).cast("decimal(38,4)").alias("b_revenue"),
+        )
     )
-    after, _ = materialized_segments(lines, "segments_after")
-    pairs = after.select("order_id", F.col("segment").alias("segment_after")).join(
-        before.select("order_id", F.col("segment").alias("segment_before")), "order_id", "left"
+    states = {
+        "after": activity.select("order_id", "last_ts", "frequency", "revenue"),
+        "before": activity.filter(F.col("b_frequency") > 0).select(
+            "order_id",
+            F.col("b_last_ts").alias("last_ts"),
+            F.col("b_frequency").alias("frequency"),
+            F.col("b_revenue").alias("revenue"),
+        ),
+    }
+    segs = {}
+    for name, act in states.items():
+        rfm = with_recency(act).select("order_id", "recency", "frequency", "revenue").persist(StorageLevel.MEMORY_AND_DISK)
+        fits = fit_metric_clusters(rfm)
+        segs[name] = write_and_read(score_segments(apply_metric_clusters(rfm, fits)).select("order_id", "segment"), f"segments_{name}")
+        rfm.unpersist()
+    pairs = segs["after"].withColumnRenamed("segment", "segment_after").join(
+        segs["before"].withColumnRenamed("segment", "segment_before"), "order_id", "left"
     )
     return pairs.groupBy("segment_before", "segment_after").agg(F.count(F.lit(1)).alias("n_accounts"))
