@@ -113,3 +113,10 @@ def test_segment_transitions_match_two_separate_segment_runs(spark, sf001):
         return sorted((str(r["segment_before"]), str(r["segment_after"]), r["n_accounts"]) for r in df.collect())
 
     assert rows(labels.segment_transitions(spark, sf001)) == rows(want)
+
+
+def test_kmeans_assign_agrees_with_the_reference_region_segments(spark, sf001):
+    placed = {(r["region"], r["order_id"]): r for r in segments.kmeans_assign(spark, sf001).collect()}
+    cols = ("recency_cluster", "frequency_cluster", "revenue_cluster")
+    for r in segments.rfm_segments(spark, sf001).collect():
+        assert tuple(placed[("Varnholm", r["order_id"])][c] for c in cols) == tuple(r[c] for c in cols)

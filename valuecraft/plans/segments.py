@@ -241,15 +241,21 @@ def elbow_curve(
 
 
 def kmeans_assign(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION, k: int = RFM_K) -> DataFrame:
-    """Every (region, account) placed on the RFM scales fitted in one reference region."""
-    ref = rfm_metrics(region_lines(spark, base_dir, region)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fits = fit_metric_clusters(ref, ())
-    finally:
-        ref.unpersist()
+    """Every (region, account) placed on the RFM scales fitted in one reference region.
+
+    One pass over the lines gives the metrics of every (region, account),
+    each region with its own anchor; the reference region's rows are the
+    same as its own RFM table, so the centres are fitted on them and applied
+    to all rows as literals.
+    """
     lines = region_lines(spark, base_dir, None, columns=("region", "order_id", "ts", "amount")).filter(
         F.col("region").isNotNull()
     )
     allr = rfm_metrics(lines, partition_cols=("region",))
+    ref = allr.filter(region_is(region)).drop("region").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits = fit_metric_clusters(ref, (), k)
+    finally:
+        ref.unpersist()
     out = apply_metric_clusters(allr, fits, ())
     return out.select("region", "order_id", "recency_cluster", "frequency_cluster", "revenue_cluster")
