@@ -27,7 +27,11 @@ JOBS = {
     "accuracy": modeling.accuracy,
     "confusion_matrix": modeling.confusion_matrix,
     "r_squared": modeling.r_squared,
+    "cluster_profile": labels.cluster_profile,
+    "correlation_matrix": labels.correlation_matrix,
+    "label_correlations": labels.label_correlations,
 }
+ORDERED = {"label_correlations"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
@@ -42,4 +46,6 @@ def base_dir(request):
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, base_dir, name):
-    compare_with_sql(JOBS[name](spark, base_dir), duck(base_dir), SEGMENTS_SQL[name], rel=1e-9, abs_tol=1e-6)
+    compare_with_sql(
+        JOBS[name](spark, base_dir), duck(base_dir), SEGMENTS_SQL[name], rel=1e-9, abs_tol=1e-6, ordered=name in ORDERED
+    )

@@ -240,6 +240,59 @@ SELECT s.split,
 FROM splits s LEFT JOIN feat f USING (split) LEFT JOIN m USING (split) GROUP BY s.split
 """
 
+CLUSTER_PROFILE_SQL = RECURSIVE_CLEAN_CTE + _LABEL_CTES + """
+, longp AS (
+    SELECT 'recency' AS metric, recency_cluster AS cluster, CAST(recency AS DOUBLE) AS x FROM lab WHERE recency_cluster IS NOT NULL
+    UNION ALL SELECT 'frequency', frequency_cluster, CAST(frequency AS DOUBLE) FROM lab WHERE frequency_cluster IS NOT NULL
+    UNION ALL SELECT 'revenue', revenue_cluster, CAST(revenue AS DOUBLE) FROM lab WHERE revenue_cluster IS NOT NULL
+    UNION ALL SELECT 'ltv', ltv_cluster, ltv FROM lab WHERE ltv_cluster IS NOT NULL)
+SELECT metric, cluster, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM longp WHERE x IS NOT NULL GROUP BY metric, cluster
+"""
+
+# The ten numeric columns of the labelled table, in report order.
+_CORR_COLUMNS = (
+    "recency", "recency_cluster", "frequency", "frequency_cluster", "revenue", "revenue_cluster",
+    "overall_score", "segment_code", "ltv", "ltv_cluster",
+)
+
+
+def _corr_expr(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+        f"AND var_samp({a}) FILTER (WHERE {both}) > 0 AND var_samp({b}) FILTER (WHERE {both}) > 0 "
+        f"THEN corr({a}, {b}) FILTER (WHERE {both}) END"
+    )
+
+
+_CORR_CTES = _LABEL_CTES + """
+, num AS (
+    SELECT CAST(recency AS DOUBLE) AS recency, CAST(recency_cluster AS DOUBLE) AS recency_cluster,
+           CAST(frequency AS DOUBLE) AS frequency, CAST(frequency_cluster AS DOUBLE) AS frequency_cluster,
+           CAST(revenue AS DOUBLE) AS revenue, CAST(revenue_cluster AS DOUBLE) AS revenue_cluster,
+           CAST(overall_score AS DOUBLE) AS overall_score,
+           CAST(CASE segment WHEN 'Low-Value' THEN 0 WHEN 'Mid-Value' THEN 1 WHEN 'High-Value' THEN 2 END AS DOUBLE)
+               AS segment_code,
+           ltv, CAST(ltv_cluster AS DOUBLE) AS ltv_cluster
+    FROM lab)
+, corr_long AS (
+""" + "\n    UNION ALL\n".join(
+    f"    SELECT '{a}' AS col_a, '{b}' AS col_b, {_corr_expr(a, b)} AS corr FROM num"
+    for a in _CORR_COLUMNS
+    for b in _CORR_COLUMNS
+) + "\n)\n"
+
+CORRELATION_MATRIX_SQL = RECURSIVE_CLEAN_CTE + _CORR_CTES + "SELECT col_a, col_b, corr FROM corr_long"
+
+LABEL_CORRELATIONS_SQL = RECURSIVE_CLEAN_CTE + _CORR_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, col_a) AS INTEGER) AS position,
+       col_a AS column_name, corr
+FROM corr_long WHERE col_b = 'ltv_cluster'
+ORDER BY position
+"""
+
 SEGMENTS_SQL = {
     "rfm_segments": RFM_SEGMENTS_SQL,
     "kmeans_fit": KMEANS_FIT_SQL,
@@ -257,4 +310,7 @@ SEGMENTS_SQL = {
     "accuracy": ACCURACY_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "r_squared": R_SQUARED_SQL,
+    "cluster_profile": CLUSTER_PROFILE_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "label_correlations": LABEL_CORRELATIONS_SQL,
 }
