@@ -166,12 +166,15 @@ SELECT order_id, segment,
 FROM seg
 """
 
-_LABEL_CTES = _rfm_ctes() + """
+def _label_ctes(feature_window: str = "") -> str:
+    """Labelled accounts: segments (over the feature window when given) plus capped LTV and its class."""
+    return _rfm_ctes(window=feature_window) + """
 , wrev AS (
     SELECT order_id, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS x
     FROM clean
     WHERE region = 'Varnholm' AND order_id IS NOT NULL
       AND ts >= TIMESTAMP '2018-06-01' AND ts < TIMESTAMP '2018-12-01'
+      AND order_id IN (SELECT order_id FROM seg)
     GROUP BY order_id)
 , cap AS (SELECT quantile_cont(x, 0.75) + 1.5 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) AS c FROM wrev)
 , lab0 AS (
@@ -183,8 +186,17 @@ _LABEL_CTES = _rfm_ctes() + """
     SELECT a.*, {rank_sql('ml', 'a.ltv')} AS ltv_cluster FROM lab0 a LEFT JOIN l_model ml ON ml.m = 'ltv')
 """
 
+
+_LABEL_CTES = _label_ctes()
+
 LTV_LABELS_SQL = RECURSIVE_CLEAN_CTE + _LABEL_CTES + f"SELECT {SEGMENT_SELECT}, ltv, ltv_cluster FROM lab"
 
+FEATURE_WINDOW_LABELS_SQL = (
+    RECURSIVE_CLEAN_CTE
+    + _label_ctes("AND ts >= TIMESTAMP '2018-03-01' AND ts < TIMESTAMP '2018-06-01'")
+    + f"SELECT {SEGMENT_SELECT}, ltv, ltv_cluster FROM lab"
+)
+
 LTV_CLUSTERS_SQL = RECURSIVE_CLEAN_CTE + _LABEL_CTES + "SELECT order_id, ltv, ltv_cluster FROM lab"
 
 LTV_BY_SEGMENT_SQL = RECURSIVE_CLEAN_CTE + _LABEL_CTES + """
@@ -304,6 +316,7 @@ SEGMENTS_SQL = {
     "one_hot_segments": ONE_HOT_SEGMENTS_SQL,
     "ltv_labels": LTV_LABELS_SQL,
     "ltv_clusters": LTV_CLUSTERS_SQL,
+    "feature_window_labels": FEATURE_WINDOW_LABELS_SQL,
     "ltv_by_segment": LTV_BY_SEGMENT_SQL,
     "segment_scatter": SEGMENT_SCATTER_SQL,
     "feature_table": FEATURE_TABLE_SQL,
