@@ -238,7 +238,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<binary>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.hint("merge"), "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"))
     every = scored.drop("rare").join(rare, "row", "left")
     smoothed = F.lit(float(np.log10(total + kinds + 1)))

@@ -90,7 +90,8 @@ def ring_links(prints: DataFrame, distance: int) -> DataFrame:
     for length in range(1, n + 1):
         chain = chain + F.element_at(per_segment, (F.col("at") + (length - 1)) % n + 1)
         within = within & (chain <= length * distance // n)
-    return left.join(right, "key").where((F.col("a") != F.col("b")) & within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Each row of the right side is many times its source, so the table's size must not make it a broadcast.
+    return left.join(right.hint("merge"), "key").where((F.col("a") != F.col("b")) & within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
