@@ -13,28 +13,28 @@ import pytest
 from valuecraft.plans import labels, lines, segments
 from valuecraft.sources.tables import ORDER_LINES_SCHEMA
 
-REGION = "Hyderabad"
+REGION = "Eschenfurt"
 LOADED = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 
 # Order lines made up for the test: (order_id, created, region, product_id, quantity, unit_price_net)
 EDGE_ROWS = [
-    (1, "2018-03-01 00:00:00", "Hyderabad", 10, 2, "50"),
-    (1, "2018-03-01 18:00:00", "Hyderabad", 11, 1, "20"),
-    (1, "2018-05-31 23:59:59", "Hyderabad", 10, 1, "50"),
-    (1, "2018-06-01 00:00:00", "Hyderabad", 12, 3, "10"),
-    (2, "2018-02-28 12:00:00", "Hyderabad", 10, 1, "40"),
-    (3, "2018-11-30 23:00:00", "Hyderabad", 13, 4, "25"),
-    (4, "2018-12-01 01:00:00", "Hyderabad", 13, 1, "500"),
-    (5, "2018-07-15 10:00:00", "Hyderabad", 14, 2, "-15"),
-    (6, "2018-08-01 09:00:00", "Hyderabad", None, 1, "99"),
-    (6, "2018-08-02 09:00:00", "Hyderabad", 15, 0, "99"),
-    (6, "2018-08-03 09:00:00", "Hyderabad", 15, -1, "99"),
-    (7, "2018-09-10 08:00:00", "Hyderabad", 16, 1, None),
-    (8, "2018-10-05 12:00:00", "Hyderabad", 17, 10, "100"),
-    (9, "2018-12-20 12:00:00", "Gurugram", 10, 1, "50"),
-    (10, "2018-04-01 12:00:00", "Delhi-West ", 10, 1, "50"),
-    (11, "2018-04-02 12:00:00", "Delhi-West", 10, 1, "50"),
-    (None, "2018-06-10 12:00:00", "Hyderabad", 10, 1, "70"),
+    (1, "2018-03-01 00:00:00", "Eschenfurt", 10, 2, "50"),
+    (1, "2018-03-01 18:00:00", "Eschenfurt", 11, 1, "20"),
+    (1, "2018-05-31 23:59:59", "Eschenfurt", 10, 1, "50"),
+    (1, "2018-06-01 00:00:00", "Eschenfurt", 12, 3, "10"),
+    (2, "2018-02-28 12:00:00", "Eschenfurt", 10, 1, "40"),
+    (3, "2018-11-30 23:00:00", "Eschenfurt", 13, 4, "25"),
+    (4, "2018-12-01 01:00:00", "Eschenfurt", 13, 1, "500"),
+    (5, "2018-07-15 10:00:00", "Eschenfurt", 14, 2, "-15"),
+    (6, "2018-08-01 09:00:00", "Eschenfurt", None, 1, "99"),
+    (6, "2018-08-02 09:00:00", "Eschenfurt", 15, 0, "99"),
+    (6, "2018-08-03 09:00:00", "Eschenfurt", 15, -1, "99"),
+    (7, "2018-09-10 08:00:00", "Eschenfurt", 16, 1, None),
+    (8, "2018-10-05 12:00:00", "Eschenfurt", 17, 10, "100"),
+    (9, "2018-12-20 12:00:00", "Mirabrook", 10, 1, "50"),
+    (10, "2018-04-01 12:00:00", "Talvik-Ost ", 10, 1, "50"),
+    (11, "2018-04-02 12:00:00", "Talvik-Ost", 10, 1, "50"),
+    (None, "2018-06-10 12:00:00", "Eschenfurt", 10, 1, "70"),
 ]
 
 # order_id -> recency, frequency, revenue, (R, F, M ranks), score, segment, ltv, ltv_cluster
@@ -64,14 +64,14 @@ def edge_dir(spark):
 def test_clean_lines_drop_missing_product_and_non_positive_quantity(spark, edge_dir):
     clean = lines.ingest_order_lines(spark, edge_dir)
     assert clean.count() == 14
-    assert clean.filter("region = 'Hyderabad'").count() == 11
+    assert clean.filter("region = 'Eschenfurt'").count() == 11
     assert lines.count_keys(spark, edge_dir).collect()[0]["n_keys"] == 10
     assert lines.latest_month(spark, edge_dir).collect()[0]["latest_year_month"] == 201812
 
 
 def test_trailing_space_region_is_its_own_region(spark, edge_dir):
-    assert lines.region_slice(spark, edge_dir, "Delhi-West ").select("order_id").collect()[0][0] == 10
-    assert lines.region_slice(spark, edge_dir, "Delhi-West").select("order_id").collect()[0][0] == 11
+    assert lines.region_slice(spark, edge_dir, "Talvik-Ost ").select("order_id").collect()[0][0] == 10
+    assert lines.region_slice(spark, edge_dir, "Talvik-Ost").select("order_id").collect()[0][0] == 11
 
 
 def test_labels_match_hand_computed_values(spark, edge_dir):
@@ -109,20 +109,20 @@ def test_lifetime_summary(spark, edge_dir):
 def test_rfm_all_regions_gives_each_region_its_own_anchor(spark, edge_dir):
     rows = segments.rfm_all_regions(spark, edge_dir).collect()
     by = {(r["region"], r["order_id"]): r for r in rows}
-    assert by[("Gurugram", 9)]["recency"] == 0
-    assert by[("Delhi-West ", 10)]["recency"] == 0
-    assert by[("Hyderabad", 1)]["recency"] == 183
+    assert by[("Mirabrook", 9)]["recency"] == 0
+    assert by[("Talvik-Ost ", 10)]["recency"] == 0
+    assert by[("Eschenfurt", 1)]["recency"] == 183
 
 
 def test_region_spellings_group_variants(spark, tmp_path):
     # Region spellings made up for the test: trailing space, lower case, decomposed accent.
     composed, decomposed = "Saint-\u00c9lvarre", "Saint-E\u0301lvarre"
-    names = ["Delhi-West", "Delhi-West", "Delhi-West ", "delhi-west", composed, composed, decomposed, "Pune"]
+    names = ["Talvik-Ost", "Talvik-Ost", "Talvik-Ost ", "talvik-ost", composed, composed, decomposed, "Norrby", "norrby"]  # the last two tie
     rows = [(i, 1, "2018-01-01", r, 1, None, 1, Decimal("1"), 1, LOADED) for i, r in enumerate(names)]
     folder = str(tmp_path)
     spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(os.path.join(folder, "order_lines.parquet"))
     out = {r["region"]: r for r in lines.region_spellings(spark, folder).collect()}
-    assert {out[n]["region_group"] for n in ("Delhi-West", "Delhi-West ", "delhi-west")} == {"Delhi-West"}
-    assert out["Delhi-West"]["group_lines"] == 4 and out["Delhi-West"]["group_spellings"] == 3
+    assert {out[n]["region_group"] for n in ("Talvik-Ost", "Talvik-Ost ", "talvik-ost")} == {"Talvik-Ost"}
+    assert out["Talvik-Ost"]["group_lines"] == 4 and out["Talvik-Ost"]["group_spellings"] == 3
     assert out[decomposed]["region_group"] == composed and out[composed]["group_lines"] == 3
-    assert out["Pune"]["group_spellings"] == 1
+    assert out["Norrby"]["group_spellings"] == 2 and out["norrby"]["region_group"] == "Norrby"

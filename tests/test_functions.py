@@ -32,7 +32,8 @@ CREATED_CASES = [
     ("2018-02-28 24:00:00", None, "bad"),
     ("2018-02-28 23:60:00", None, "bad"),
     ("2018-02-28 23:59:60", None, "bad"),
-    ("2018-03-01 10:15:00.5", None, "bad"),
+    ("2018-03-01 10:15:00.5", dt.datetime(2018, 3, 1, 10, 15, 0, 500000), "ok"),
+    ("2018-03-01  10:15:00", None, "bad"),
     ("2018-03-01T10:15:00.1234567", None, "bad"),
     ("31/12/2018 10:00", None, "bad"),
     ("not recorded", None, "bad"),

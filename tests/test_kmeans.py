@@ -92,3 +92,19 @@ def test_rank_is_monotone_and_null_stays_null(spark):
     pairs = sorted((r["v"], r["r"]) for r in desc if r["v"] is not None)
     assert all(a[1] >= b[1] for a, b in zip(pairs, pairs[1:]))
     assert {r for _, r in pairs} == {0, 1, 2, 3}
+
+
+def test_values_between_the_clusters_get_a_rank(spark):
+    """The best start leaves a cluster empty; a value that lies in its range still has a place."""
+    rng = np.random.default_rng(0)
+    for _ in range(40):
+        values = np.unique(np.round(rng.lognormal(2, 2, 9), 1))
+        df = spark.createDataFrame([(float(v),) for v in values], "v double")
+        fit = fit_kmeans_1d(df, "v", 6)[()][6]
+        assert all(fit.counts) and fit.ranks == list(range(len(fit.centres)))
+        if len(fit.centres) < min(6, len(values)):
+            break
+    places = spark.createDataFrame([(float(v),) for v in np.linspace(-10, 2 * values.max(), 200)], "v double")
+    for descending in (False, True):
+        ranks = {r[0] for r in places.select(literal_rank(F.col("v"), fit, descending)).collect()}
+        assert ranks == set(range(len(fit.centres)))

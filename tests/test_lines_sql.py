@@ -26,6 +26,8 @@ JOBS = {
     "duplicate_lines": lines.duplicate_lines,
     "late_lines": lines.late_lines,
     "monthly_revenue": lines.monthly_revenue,
+    "account_first_seen": lines.account_first_seen,
+    "cohort_retention": lines.cohort_retention,
     "window_revenue": lines.window_revenue_table,
     "lifetime_summary": lines.lifetime_summary_table,
     "last_purchase": segments.last_purchase_table,

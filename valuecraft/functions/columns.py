@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from valuecraft.config import SEGMENT_HIGH_ABOVE, SEGMENT_MID_ABOVE, SEGMENT_NAMES
 
-# Accepted order-time shapes after trimming: a date, a date and time with a
-# space, or a date and time with a 'T' and an optional 1-6 digit fraction.
-CREATED_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+# Accepted order-time shapes after trimming: a date, or a date, a space or 'T',
+# and a time with an optional fraction of 1 to 6 digits.
+CREATED_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 
 # Whole-string integer with an optional sign, as a form field must be typed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"

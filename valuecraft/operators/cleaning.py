@@ -83,22 +83,27 @@ def dedupe_lines(df: DataFrame) -> DataFrame:
 _DERIVED_FROM = {"amount": ("quantity", "unit_price_net"), "year_month": ("ts",)}
 
 
-def clean_lines(raw: DataFrame, where: Column | None = None, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
+def clean_lines(
+    raw: DataFrame, where: Column | None = None, columns: tuple[str, ...] = CLEAN_COLUMNS, keep_copies: bool = False
+) -> DataFrame:
     """Clean lines of ``raw``, optionally restricted by ``where`` (raw or parsed columns).
 
     ``columns`` limits what is carried through the ``line_id`` shuffle; jobs
     that aggregate ask only for the columns they read. ``amount`` and
     ``year_month`` are computed after the shuffle from the narrow stored
-    columns, which keeps the wide decimal out of it.
+    columns, which keeps the wide decimal out of it. With ``keep_copies``
+    lines that were delivered twice stay in twice and nothing is shuffled,
+    for results that copies cannot change: distinct counts, lists, extremes.
     """
     parsed = with_time(raw)
     # Cheap tests first: the time parsing then runs only on rows that could stay.
     keep = usable_line() if where is None else where & usable_line()
-    carried = ["line_id"]
+    carried = [] if keep_copies else ["line_id"]
     for c in columns:
         carried.extend(_DERIVED_FROM.get(c, (c,)))
     carried = list(dict.fromkeys(carried))
-    out = dedupe_lines(parsed.filter(keep).select(*carried))
+    out = parsed.filter(keep).select(*carried)
+    out = out if keep_copies else dedupe_lines(out)
     derived = {c: e for c, e in (("amount", line_amount("quantity", "unit_price_net")), ("year_month", year_month("ts"))) if c in columns}
     return out.withColumns(derived).select(*columns) if derived else out.select(*columns)
 

@@ -2,20 +2,20 @@
 
 Every summary starts from a compact ``(group, value, weight)`` table built
 with one partial aggregation, so repeated values (quantities, prices, day
-counts) collapse before any shuffle. Exact sums use decimals; variances are
-computed from exact decimal moments and rounded once at the end.
+counts) collapse before any shuffle. Exact sums use decimals.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from decimal import Decimal, localcontext
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from valuecraft.functions.columns import micros_to_ntz, ntz_micros
 from valuecraft.operators.quantiles import exact_quantiles
@@ -34,15 +34,6 @@ def moments_table(long_df: DataFrame, group_cols: Sequence[str], value_col: str
     )
 
 
-def _sample_std(n: int, s1: Decimal, s2: Decimal) -> float | None:
-    if n < 2:
-        return None
-    with localcontext() as ctx:
-        ctx.prec = 80
-        var = (s2 - s1 * s1 / n) / (n - 1)
-    return math.sqrt(max(float(var), 0.0))
-
-
 def describe_long(
     long_df: DataFrame,
     group_cols: Sequence[str],
@@ -52,15 +43,22 @@ def describe_long(
 ) -> dict[tuple, dict]:
     """n, mean, sample std, min, quantiles and max per group of a long ``(group, value)`` table.
 
-    ``value`` should be an exact type (integer or decimal); the mean and the
-    variance come from exact decimal sums. Groups without values are absent.
+    ``value`` should be an exact type (integer or decimal); the mean comes
+    from an exact decimal sum, the spread from a second pass around it, so
+    equal values have none. Groups without values are absent.
     """
     table = moments_table(long_df, group_cols, value_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sums = table.groupBy(*group_cols).agg(
             F.sum(F.col("v").cast(exact_type) * F.col("w")).alias("s1"),
-            F.sum(F.col("v").cast(exact_type) * F.col("v").cast(exact_type) * F.col("w")).alias("s2"),
+            F.sum("w").alias("n"),
         ).collect()
+        means = [(*(r[c] for c in group_cols), float(Decimal(r["s1"]) / r["n"])) for r in sums]
+        schema = T.StructType([*(table.schema[c] for c in group_cols), T.StructField("mean", T.DoubleType())])
+        # One row per described group.
+        centred = table.join(F.broadcast(table.sparkSession.createDataFrame(means, schema)), list(group_cols))
+        squares = centred.groupBy(*group_cols).agg(F.sum(F.col("w") * F.pow(F.col("x") - F.col("mean"), 2)).alias("s2")).collect()
+        spread = {tuple(r[c] for c in group_cols): r["s2"] for r in squares}
         q = exact_quantiles(None, "x", probs, group_cols, weighted=table.select(*group_cols, "x", "w"))
         out = {}
         for r in sums:
@@ -70,7 +68,7 @@ def describe_long(
             out[g] = {
                 "n": n,
                 "mean": float(Decimal(r["s1"]) / n) if n else None,
-                "std": _sample_std(n, Decimal(r["s1"]), Decimal(r["s2"])),
+                "std": math.sqrt(spread[g] / (n - 1)) if n > 1 else None,
                 "min": meta["lo"],
                 "max": meta["hi"],
                 "q": meta["q"],

@@ -50,7 +50,7 @@ BROADCAST_GROUPS = 200_000
 
 @dataclass
 class Fit:
-    """One fitted clustering: all k' centres in ascending order with their weight and error."""
+    """One fitted clustering: its centres in ascending order with their weight and error."""
 
     group: tuple
     k: int
@@ -216,7 +216,9 @@ def _choose(g, ks, distinct_n, results) -> dict[int, Fit]:
         alt = results.get((g, kk, "farthest"))
         if alt is not None and (best.total_sse - alt.total_sse) > 1e-9 * best.total_sse:
             best = alt
-        chosen[k] = Fit(g, k, best.centres, best.counts, best.sse, best.start, best.iterations)
+        # Clusters that ended up empty go, so any value placed later falls to a centre with a rank.
+        centres, counts, sse = zip(*(c for c in zip(best.centres, best.counts, best.sse) if c[1] > 0))
+        chosen[k] = Fit(g, k, list(centres), list(counts), list(sse), best.start, best.iterations)
     return chosen
 
 

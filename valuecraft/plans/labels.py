@@ -122,7 +122,8 @@ def feature_window_labels(
     output_root: str | None = None,
 ) -> DataFrame:
     """Leak-free labels: features from the feature window only, label from the later label window."""
-    lines = region_lines(spark, base_dir, region)
+    both = (min(feature_window[0], label_window[0]), max(feature_window[1], label_window[1]))
+    lines = region_lines(spark, base_dir, region, window=both)
     table, _ = label_table(lines, label_window, feature_window, name="feature_window_labels", root=output_root)
     return table
 
@@ -262,48 +263,22 @@ def correlation_matrix(spark: SparkSession, base_dir: str, region: str = DEFAULT
 def correlations(df: DataFrame, columns) -> DataFrame:
     """Pearson correlation of every ordered pair over the rows where both are non-null (long form).
 
-    Each row is spread into one ``(pair, a, b)`` row per unordered pair that
-    has both values, then two small grouped aggregates run per pair: means,
-    then centred sums of squares and products (accurate for large values).
-    The diagonal is 1 wherever the column varies. Null when fewer than two
-    rows have both values or either side is constant there.
+    All pairs come from one aggregation of centred moments, which stay
+    accurate for large values. The diagonal is 1 wherever the column varies.
+    Null when fewer than two rows have both values or either side is
+    constant there.
     """
-    spark = df.sparkSession
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    items = [
-        F.struct(F.lit(n).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
-        for n, (a, b) in enumerate(pairs)
-    ]
-    long_df = (
-        df.select(F.explode(F.array(*items)).alias("p"))
-        .select("p.*")
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    )
-    means = long_df.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("a").alias("ma"), F.avg("b").alias("mb")
-    ).collect()
-    # One row per column pair (at most columns squared), attached by broadcast.
-    mean_df = spark.createDataFrame([(r["pair"], r["ma"], r["mb"]) for r in means], "pair int, ma double, mb double")
-    da = F.col("a") - F.col("ma")
-    db = F.col("b") - F.col("mb")
-    sums = {
-        r["pair"]: r
-        for r in long_df.join(F.broadcast(mean_df), "pair")
-        .groupBy("pair")
-        .agg(F.sum(da * db).alias("sab"), F.sum(da * da).alias("saa"), F.sum(db * db).alias("sbb"))
-        .collect()
-    }
-    counts = {r["pair"]: r["n"] for r in means}
+    moments = []
+    for a, b in pairs:
+        x, y = (F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(c).cast("double")) for c in (a, b))
+        moments.append(F.array(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
     out = {}
-    for n, (a, b) in enumerate(pairs):
-        value = None
-        m = sums.get(n)
-        if m is not None and counts[n] >= 2 and m["saa"] > 0 and m["sbb"] > 0:
-            value = max(-1.0, min(1.0, m["sab"] / (m["saa"] * m["sbb"]) ** 0.5))
+    for (a, b), (both, var_a, var_b) in zip(pairs, df.agg(*moments).first()):
+        value = max(-1.0, min(1.0, both / (var_a * var_b) ** 0.5)) if var_a and var_b else None
         out[(a, b)] = out[(b, a)] = value
-    rows = [(a, b, out[(a, b)]) for a in cols for b in cols]
-    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
+    return df.sparkSession.createDataFrame([(a, b, out[(a, b)]) for a in cols for b in cols], "col_a string, col_b string, corr double")
 
 
 def label_correlations(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:

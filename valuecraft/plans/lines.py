@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuecraft.config import DEFAULT_REGION, LABEL_WINDOW, LIFETIME_PERIOD_END
-from valuecraft.functions.columns import ntz_micros, strip_space, utc_micros
+from valuecraft.functions.columns import ntz_literal, ntz_micros, strip_space, utc_micros
 from valuecraft.operators import describe as D
 from valuecraft.operators.cleaning import (
     CLEAN_COLUMNS,
@@ -27,12 +27,14 @@ from valuecraft.sources.sinks import checkpointed, write_table
 from valuecraft.sources.tables import read_order_lines
 
 NUMERIC_COLUMNS = ("quantity", "unit_price_net", "amount")
+# Stands for a missing order time in the exports.
+PLACEHOLDER_TIME = "1900-01-01 00:00:00"
 LATE_AFTER_MICROS = 72 * 3_600_000_000
 
 
-def all_clean_lines(spark: SparkSession, base_dir: str, columns=CLEAN_COLUMNS) -> DataFrame:
+def all_clean_lines(spark: SparkSession, base_dir: str, columns=CLEAN_COLUMNS, keep_copies: bool = False) -> DataFrame:
     """Clean lines of every region."""
-    return clean_lines(read_order_lines(spark, base_dir), None, tuple(columns))
+    return clean_lines(read_order_lines(spark, base_dir), None, tuple(columns), keep_copies)
 
 
 def ingest_order_lines(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
@@ -95,18 +97,18 @@ def describe_created(spark: SparkSession, base_dir: str, region: str = DEFAULT_R
 
 def count_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct non-null accounts over all clean lines."""
-    lines = all_clean_lines(spark, base_dir, ("order_id",))
+    lines = all_clean_lines(spark, base_dir, ("order_id",), keep_copies=True)
     return lines.agg(F.count_distinct("order_id").alias("n_keys"))
 
 
 def key_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every account with at least one clean line."""
-    return all_clean_lines(spark, base_dir, ("order_id",)).filter(F.col("order_id").isNotNull()).distinct()
+    return all_clean_lines(spark, base_dir, ("order_id",), keep_copies=True).filter(F.col("order_id").isNotNull()).distinct()
 
 
 def latest_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest order month and latest order time over all clean lines."""
-    lines = all_clean_lines(spark, base_dir, ("ts", "year_month"))
+    lines = all_clean_lines(spark, base_dir, ("ts", "year_month"), keep_copies=True)
     return lines.agg(F.max("year_month").alias("latest_year_month"), F.max("ts").alias("latest_ts"))
 
 
@@ -118,7 +120,7 @@ def lines_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_regions(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` regions with the most distinct accounts (ties by region text)."""
-    lines = all_clean_lines(spark, base_dir, ("region", "order_id")).filter(
+    lines = all_clean_lines(spark, base_dir, ("region", "order_id"), keep_copies=True).filter(
         F.col("region").isNotNull() & F.col("order_id").isNotNull()
     )
     per_region = lines.groupBy("region").agg(F.count_distinct("order_id").alias("n_keys"))
@@ -176,9 +178,48 @@ def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def known_times(spark: SparkSession, base_dir: str, columns, keep_copies: bool = False) -> DataFrame:
+    """Clean lines of all regions with an account and a real order time."""
+    lines = all_clean_lines(spark, base_dir, columns, keep_copies)
+    return lines.filter(F.col("order_id").isNotNull() & (F.col("ts") != ntz_literal(PLACEHOLDER_TIME)))
+
+
+def account_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last order time of every account; null for accounts without a real order time."""
+    lines = all_clean_lines(spark, base_dir, ("order_id", "ts"), keep_copies=True).filter(F.col("order_id").isNotNull())
+    ts = F.when(F.col("ts") != ntz_literal(PLACEHOLDER_TIME), F.col("ts"))
+    return lines.groupBy("order_id").agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts by the month of their first order: how many order again in each later month, and for how much.
+
+    Lines shrink to one row per account and month before the cohorts are
+    formed, so the window holds a few rows per account.
+    """
+    month = (F.year("ts") * 12 + F.month("ts") - 1).alias("month")
+    active = known_times(spark, base_dir, ("order_id", "ts", "amount")).groupBy("order_id", month).agg(F.sum("amount").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("order_id"))
+    cohorts = (
+        active.withColumn("cohort", first)
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("n_active"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,4)").alias("revenue"))
+    )
+    # One row per pair of months from here on.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return cohorts.withColumn("cohort_size", size).select(
+        (F.floor(F.col("cohort") / 12) * 100 + F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        "months_later",
+        "cohort_size",
+        "n_active",
+        (F.col("n_active") / F.col("cohort_size")).alias("retention"),
+        "revenue",
+    )
+
+
 def approx_distinct_keys(spark: SparkSession, base_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct accounts per region with HyperLogLog++ (fixed memory per region)."""
-    lines = all_clean_lines(spark, base_dir, ("region", "order_id")).filter(F.col("region").isNotNull())
+    lines = all_clean_lines(spark, base_dir, ("region", "order_id"), keep_copies=True).filter(F.col("region").isNotNull())
     return lines.groupBy("region").agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("n_keys_est"))
 
 
@@ -259,7 +300,7 @@ def region_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
     per_value = lines.groupBy("region").agg(F.count(F.lit(1)).alias("n_lines"))
     keyed = per_value.withColumn("group_key", F.collate(strip_space("region"), "UNICODE_CI"))
     groups = keyed.groupBy("group_key").agg(
-        F.max_by("region", F.struct(F.col("n_lines"), F.lit(0) - F.length("region"))).alias("region_group"),
+        F.min(F.struct((-F.col("n_lines")).alias("n"), "region"))["region"].alias("region_group"),
         F.sum("n_lines").alias("group_lines"),
         F.count(F.lit(1)).alias("group_spellings"),
     )

@@ -5,8 +5,8 @@ the matching job returns, independently of Spark; the tests compare the two.
 Every statement starts from the same clean-line definition.
 """
 
-# Clean lines: trimmed order time parsed as a date, a date and time with a
-# space, or a date and 'T' time with an optional fraction; rows with other
+# Clean lines: trimmed order time parsed as a date, or as a date, a space or 'T',
+# and a time with an optional fraction; rows with other
 # text are dropped, then product, quantity and one row per line_id.
 CLEAN_LINES_CTE = r"""
 WITH src AS (
@@ -14,7 +14,7 @@ WITH src AS (
     FROM order_lines
 ), parsed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(c, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?')
+        CASE WHEN regexp_full_match(c, '\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?')
               AND (length(c) = 10 OR (try_cast(substr(c, 12, 2) AS INTEGER) < 24
                                       AND try_cast(substr(c, 15, 2) AS INTEGER) < 60
                                       AND try_cast(substr(c, 18, 2) AS INTEGER) < 60))
@@ -228,6 +228,25 @@ FROM parsed WHERE c IS NOT NULL AND c <> '' AND ts IS NULL
 """
 
 # Query name -> reference statement, for the jobs above.
+ACCOUNT_FIRST_SEEN_SQL = CLEAN_LINES_CTE + """
+SELECT order_id, min(ts) FILTER (WHERE ts <> TIMESTAMP '1900-01-01') AS first_ts,
+       max(ts) FILTER (WHERE ts <> TIMESTAMP '1900-01-01') AS last_ts
+FROM clean WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
+COHORT_RETENTION_SQL = CLEAN_LINES_CTE + """
+, known AS (
+    SELECT order_id, date_trunc('month', ts) AS m, amount FROM clean
+    WHERE order_id IS NOT NULL AND ts <> TIMESTAMP '1900-01-01'
+), first AS (SELECT order_id, min(m) AS cohort FROM known GROUP BY order_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort)
+SELECT CAST(year(cohort) * 100 + month(cohort) AS INTEGER) AS cohort_month,
+       CAST(date_diff('month', cohort, m) AS INTEGER) AS months_later, cohort_size,
+       count(DISTINCT order_id) AS n_active, count(DISTINCT order_id) / cohort_size AS retention,
+       coalesce(sum(amount), 0) AS revenue
+FROM known JOIN first USING (order_id) JOIN sizes USING (cohort) GROUP BY cohort, m, cohort_size
+"""
+
 LINES_SQL = {
     "ingest_order_lines": CLEAN_LINES_SQL,
     "region_slice": REGION_SLICE_SQL,
@@ -251,4 +270,6 @@ LINES_SQL = {
     "winsorize_ltv": WINSORIZE_LTV_SQL,
     "profile_order_lines": PROFILE_ORDER_LINES_SQL,
     "quarantine_lines": QUARANTINE_LINES_SQL,
+    "account_first_seen": ACCOUNT_FIRST_SEEN_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
 }

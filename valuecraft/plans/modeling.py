@@ -39,7 +39,7 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -236,12 +236,11 @@ def build_estimator(name: str, train: DataFrame, n_train: int):
     if name == "rbf_svm":
         var = pooled_variance(train)
         gamma = 1.0 / (len(FEATURES) * var) if var > 0 else 1.0
-        svm = LinearSVC(regParam=reg, fitIntercept=True, maxIter=100)
+        svm = LinearSVC(regParam=reg, fitIntercept=True, standardization=False, maxIter=100)
         return Pipeline(stages=[RandomFourierFeatures(len(FEATURES), gamma), OneVsRest(classifier=svm, parallelism=3)])
     if name == "mlp":
-        scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
         mlp = MultilayerPerceptronClassifier(layers=[len(FEATURES), 100, 3], maxIter=200, seed=1)
-        return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"), scaler, mlp])
+        return Pipeline(stages=[_assembler(), mlp])
     if name == "random_forest":
         rf = RandomForestClassifier(
             numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=30, maxBins=256, bootstrap=True, seed=1

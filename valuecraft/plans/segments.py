@@ -45,6 +45,7 @@ def region_lines(
     region: str | None = DEFAULT_REGION,
     window: tuple | None = None,
     columns: Sequence[str] = LINE_COLUMNS_FOR_RFM,
+    keep_copies: bool = False,
 ) -> DataFrame:
     """Clean lines of one region (all regions when ``region`` is None), optionally inside a window."""
     cond: Column | None = None
@@ -53,7 +54,7 @@ def region_lines(
     if window is not None:
         w = ts_in_window(*window)
         cond = w if cond is None else cond & w
-    return clean_lines(read_order_lines(spark, base_dir), cond, tuple(columns))
+    return clean_lines(read_order_lines(spark, base_dir), cond, tuple(columns), keep_copies)
 
 
 def metric_values(rfm: DataFrame, partition_cols: Sequence[str] = (), metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -169,7 +170,7 @@ def rfm_table(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION)
 
 def last_purchase_table(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:
     """Latest order time per account of one region."""
-    return last_purchase(region_lines(spark, base_dir, region, columns=("order_id", "ts")))
+    return last_purchase(region_lines(spark, base_dir, region, columns=("order_id", "ts"), keep_copies=True))
 
 
 def rfm_segments(
