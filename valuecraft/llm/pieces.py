@@ -21,7 +21,7 @@ from valuecraft.llm.hashindex import HashIndex
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 
 # Characters worked on at once; bounds the memory of one step whatever the texts' lengths.
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 20
 
 # Pieces remembered by one worker; beyond it the memory starts anew.
 MAX_PIECES = 1 << 21
