@@ -13,7 +13,7 @@ single-machine library, the estimator below is the nearest MLlib form:
 * RBF-kernel SVM -> random Fourier features (Rahimi and Recht, 2007) with
   γ = 1 / (8 x pooled variance of the train features), then the linear SVM;
 * one-hidden-layer network -> ``MultilayerPerceptronClassifier`` (sigmoid
-  hidden units, softmax output, L-BFGS) on standardized inputs;
+  hidden units, softmax output, L-BFGS) on unscaled inputs;
 * an unlimited-depth tree -> depth 30 (MLlib's limit) with fine binning.
 
 Train and test follow a hash of the key, so the split does not depend on
