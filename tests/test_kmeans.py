@@ -1,4 +1,4 @@
-"""Deterministic one-dimensional k-means: fixtures, a plain brute-force rewrite, and both execution paths."""
+"""Deterministic one-dimensional k-means: fixtures, a plain brute-force rewrite."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from valuecraft.operators import histograms
 from valuecraft.operators.kmeans1d import fit_kmeans_1d, literal_rank
 
 
@@ -42,24 +43,23 @@ def brute_force(values: list[float], k: int, max_iter: int = 300):
 FIXTURE = [1, 2, 3, 11, 12, 13, 21, 22, 23, 31, 32, 33]
 
 
-@pytest.mark.parametrize("local_limit", [None, 0])
-def test_fixture_errors_and_centres(spark, local_limit):
+def test_fixture_errors_and_centres(spark):
     df = spark.createDataFrame([(float(v),) for v in FIXTURE], "v double")
-    fits = fit_kmeans_1d(df, "v", [1, 2, 4], local_limit=local_limit)[()]
+    fits = fit_kmeans_1d(df, "v", [1, 2, 4])[()]
     assert [round(fits[k].total_sse, 6) for k in (1, 2, 4)] == [1508.0, 308.0, 8.0]
     assert fits[4].centres == pytest.approx([2, 12, 22, 32])
 
 
-@pytest.mark.parametrize("local_limit", [None, 0])
-def test_skewed_fixture_prefers_farthest_first(spark, local_limit):
+def test_skewed_fixture_prefers_farthest_first(spark):
     df = spark.createDataFrame([(v,) for v in (-30, 0, 40, 100, 200, 500, 1000)], "v long")
-    fit = fit_kmeans_1d(df, "v", 4, local_limit=local_limit)[()][4]
+    fit = fit_kmeans_1d(df, "v", 4)[()][4]
     assert fit.centres == pytest.approx([10 / 3, 150, 500, 1000], rel=1e-9)
     assert fit.total_sse == pytest.approx(7466.666667, rel=1e-6)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_matches_brute_force_in_groups(spark, seed):
+@pytest.mark.parametrize("seed,parts", [(1, 256), (2, 256), (3, 2)])
+def test_matches_brute_force_in_groups(spark, seed, parts, monkeypatch):
+    monkeypatch.setattr(histograms, "PARTS", parts)
     rng = np.random.default_rng(seed)
     groups = {
         "a": list(np.round(rng.lognormal(4, 1.5, 150), 2)),
@@ -68,15 +68,14 @@ def test_matches_brute_force_in_groups(spark, seed):
         "d": [1.0, 2.0],
     }
     df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double")
-    for limit in (None, 0):
-        fits = fit_kmeans_1d(df, "v", [1, 3, 4], ["g"], local_limit=limit)
-        for g, vs in groups.items():
-            for k in (1, 3, 4):
-                centres, sse, counts = brute_force(vs, k)
-                f = fits[(g,)][k]
-                assert f.centres == pytest.approx(centres, rel=1e-9, abs=1e-9), (g, k, limit)
-                assert f.counts == counts
-                assert f.total_sse == pytest.approx(sse, rel=1e-7, abs=1e-7)
+    fits = fit_kmeans_1d(df, "v", [1, 3, 4], ["g"])
+    for g, vs in groups.items():
+        for k in (1, 3, 4):
+            centres, sse, counts = brute_force(vs, k)
+            f = fits[(g,)][k]
+            assert f.centres == pytest.approx(centres, rel=1e-9, abs=1e-9), (g, k)
+            assert f.counts == counts
+            assert f.total_sse == pytest.approx(sse, rel=1e-7, abs=1e-7)
 
 
 def test_rank_is_monotone_and_null_stays_null(spark):

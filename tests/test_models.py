@@ -48,10 +48,9 @@ def brute_knn(train, test, k):
 @pytest.mark.parametrize(
     "opts",
     [
-        {"method": "scan", "chunk_rows": 3},
-        {"method": "scan", "chunk_rows": 1000},
-        {"method": "banded", "band_rows": 10, "shard_rows": 4},
-        {"method": "banded", "band_rows": 25, "shard_rows": 1000},
+        {},
+        {"band_rows": 10, "shard_rows": 4},
+        {"band_rows": 25, "shard_rows": 1000},
     ],
 )
 def test_knn_vote_matches_brute_force(spark, opts):
@@ -68,8 +67,8 @@ def test_knn_vote_matches_brute_force(spark, opts):
 def test_knn_with_fewer_train_rows_than_k(spark):
     tdf = spark.createDataFrame([(1, 0.0, 0.0, 2), (2, 1.0, 1.0, 1)], "order_id long, a double, b double, label int")
     qdf = spark.createDataFrame([(9, 0.2, 0.2)], "order_id long, a double, b double")
-    for method in ("scan", "banded"):
-        got = knn_vote(tdf, qdf, ["a", "b"], k=5, method=method, band_rows=1).collect()
+    for band_rows in (1, 1000):
+        got = knn_vote(tdf, qdf, ["a", "b"], k=5, band_rows=band_rows).collect()
         assert [(r["order_id"], r["prediction"]) for r in got] == [(9, 1)]
 
 

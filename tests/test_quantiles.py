@@ -1,18 +1,20 @@
-"""Exact quantiles by bracket narrowing against numpy, and the small summary fixture."""
+"""Exact quantiles against numpy, and the small summary fixture."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
+from valuecraft.operators import histograms
 from valuecraft.operators.describe import describe_columns
 from valuecraft.operators.quantiles import exact_quantiles
 
 PROBS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
 
 
-@pytest.mark.parametrize("collect_limit,buckets", [(50_000, 1024), (3, 4), (1, 2)])
-def test_exact_quantiles_match_numpy(spark, collect_limit, buckets):
+@pytest.mark.parametrize("parts", [256, 4, 2])
+def test_exact_quantiles_match_numpy(spark, parts, monkeypatch):
+    monkeypatch.setattr(histograms, "PARTS", parts)
     rng = np.random.default_rng(3)
     groups = {
         "skewed": np.round(rng.lognormal(3, 2, 500), 2),
@@ -22,7 +24,7 @@ def test_exact_quantiles_match_numpy(spark, collect_limit, buckets):
     }
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = exact_quantiles(df, "v", PROBS, ["g"], collect_limit=collect_limit, buckets=buckets)
+    got = exact_quantiles(df, "v", PROBS, ["g"])
     for g, vals in groups.items():
         want = np.quantile(vals, PROBS, method="linear")
         assert got[(g,)]["n"] == len(vals)

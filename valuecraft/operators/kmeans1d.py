@@ -17,35 +17,31 @@ fit is defined exactly rather than seeded at random:
    by more than 1e-9 relative. Ranks number the non-empty centres in
    ascending order.
 
-Every group, every k and both starts advance together: one iteration is one
-aggregate job over the persisted value table that returns k sums per fit to
-the driver, as MLlib's own k-means does. The fitted model is tiny (k
-centres per group), so it is applied with literal arrays or a broadcast of
-a table whose row count is known.
+Every group, every k and both starts advance together on histograms that are
+refined around the midpoints (:mod:`valuecraft.operators.histograms`), so an
+iteration reads the values only where a midpoint has moved into a part not yet
+split there, and the data's size changes neither the method nor the result.
+The fitted model is tiny: k centres per group.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from decimal import Decimal
-
-import numpy as np
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valuecraft.operators.quantiles import exact_quantiles
+from valuecraft.operators.histograms import Histogram, Question, answers
+from valuecraft.operators.quantiles import interpolate, neighbours
 
 MAX_ITER = 300
-# Most distinct values fitted on the driver from (value, weight) pairs; larger groups stay distributed.
-LOCAL_LIMIT = 250_000
-# Largest number of groups whose model table is broadcast; beyond it a shuffle join is used.
-BROADCAST_GROUPS = 200_000
+
+
+def _midpoints(centres: Sequence[float]) -> list[float]:
+    return [(a + b) / 2.0 for a, b in zip(centres, centres[1:])]
 
 
 @dataclass
@@ -57,8 +53,6 @@ class Fit:
     centres: list[float]
     counts: list[int] = field(default_factory=list)
     sse: list[float] = field(default_factory=list)
-    start: str = "quantile"
-    iterations: int = 0
 
     @property
     def ranks(self) -> list[int | None]:
@@ -82,7 +76,7 @@ class Fit:
 
     @property
     def midpoints(self) -> list[float]:
-        return [(a + b) / 2.0 for a, b in zip(self.centres, self.centres[1:])]
+        return _midpoints(self.centres)
 
 
 def _exact_type(dtype: T.DataType) -> str:
@@ -104,318 +98,90 @@ def value_table(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -
     )
 
 
-def _join_small(big: DataFrame, small: DataFrame, group_cols: Sequence[str], n_rows: int) -> DataFrame:
-    """Attach a small per-group table; broadcast only when its row count is within bounds."""
-    side = F.broadcast(small) if n_rows <= BROADCAST_GROUPS else small
-    if not group_cols:
-        return big.crossJoin(side)
-    return big.join(side, list(group_cols), "inner")
-
-
-def _schema_for(values: DataFrame, group_cols: Sequence[str], extra: list[T.StructField]) -> T.StructType:
-    return T.StructType([values.schema[c] for c in group_cols] + extra)
-
-
-def _quantile_seeds(values: DataFrame, group_cols, distinct_n: dict, ks) -> dict[tuple, dict[int, list[float]]]:
-    probs = sorted({(2 * j + 1) / (2 * kk) for k in ks for kk in range(1, k + 1) for j in range(kk)})
-    distinct = values.select(*group_cols, "x").withColumn("w", F.lit(1).cast("bigint"))
-    q = exact_quantiles(distinct, "x", probs, group_cols, weighted=distinct)
-    index = {p: i for i, p in enumerate(probs)}
-    out: dict[tuple, dict[int, list[float]]] = {}
-    for g, nd in distinct_n.items():
-        qs = q[g]["q"]
-        out[g] = {}
-        for k in ks:
-            kk = min(k, nd)
-            out[g][kk] = [qs[index[(2 * j + 1) / (2 * kk)]] for j in range(kk)]
-    return out
-
-
-def _farthest_first(values: DataFrame, group_cols, distinct_n: dict, max_k: dict) -> dict[tuple, list[float]]:
-    spark = values.sparkSession
-    mins = values.groupBy(*group_cols).agg(F.min("x").alias("m")).collect()
-    chosen = {tuple(r[c] for c in group_cols): [r["m"]] for r in mins}
-    distinct = values.select(*group_cols, "x")
-    schema = _schema_for(values, group_cols, [T.StructField("seeds", T.ArrayType(T.DoubleType()))])
-    while True:
-        open_groups = [g for g, s in chosen.items() if len(s) < min(max_k[g], distinct_n[g])]
-        if not open_groups:
+def _quantile_seeds(values: Histogram, k: int) -> Question:
+    ranks, shares = neighbours(values.distinct, [(2 * j + 1) / (2 * k) for j in range(k)])
+    found = yield from values.at_ranks(ranks, distinct=True)
+    return sorted(interpolate(*part) for part in zip(found[::2], found[1::2], shares))
+
+
+def _farthest_seeds(values: Histogram, k: int) -> Question:
+    """Between two seeds, the farthest value is next to their midpoint; beyond the last one, it is the largest."""
+    seeds = [values.lo]
+    while len(seeds) < k:
+        near = yield from values.cuts(_midpoints(seeds))
+        candidates = [values.hi, *(values.buckets[i - 1].hi for i in near), *(values.buckets[i].lo for i in near)]
+        seeds.append(max(candidates, key=lambda x: (min(abs(x - s) for s in seeds), -x)))
+        seeds.sort()
+    return seeds
+
+
+def _centres(values: Histogram, k: int, start: Callable[[Histogram, int], Question], max_iter: int) -> Question:
+    """Lloyd iterations from one start; asks only for the totals between midpoints."""
+    centres = yield from start(values, k)
+    for _ in range(max_iter):
+        inner = yield from values.cuts(_midpoints(centres))
+        ends = [0, *inner, len(values.buckets)]
+        moved = [values.mean(i, j) if j > i else c for c, i, j in zip(centres, ends, ends[1:])]
+        if moved == centres:
             break
-        state = spark.createDataFrame([(*g, chosen[g]) for g in open_groups], schema)
-        nearest = F.aggregate(
-            "seeds", F.lit(math.inf), lambda acc, s: F.least(acc, F.abs(F.col("x") - s))
-        )
-        picks = (
-            _join_small(distinct, state, group_cols, len(open_groups))
-            .withColumn("d", nearest)
-            .groupBy(*group_cols)
-            .agg(F.max(F.struct(F.col("d"), (-F.col("x")).alias("nx"))).alias("best"))
-            .collect()
-        )
-        for r in picks:
-            g = tuple(r[c] for c in group_cols)
-            chosen[g].append(-r["best"]["nx"])
-    return chosen
+        centres = moved
+    return centres
+
+
+POINTS = T.ArrayType(T.DoubleType())
+RUNS_TYPE = T.ArrayType(T.StructType().add("run", T.IntegerType()).add("centres", POINTS).add("mids", POINTS))
+STARTS = {"quantile": _quantile_seeds, "farthest": _farthest_seeds}
 
 
 def fit_kmeans_1d(
-    df: DataFrame,
-    value_col: str,
-    ks: int | Sequence[int],
-    group_cols: Sequence[str] = (),
-    max_iter: int = MAX_ITER,
-    values: DataFrame | None = None,
-    local_limit: int | None = None,
+    df: DataFrame, value_col: str, ks: int | Sequence[int], group_cols: Sequence[str] = (), max_iter: int = MAX_ITER
 ) -> dict[tuple, dict[int, Fit]]:
     """Fit every k in ``ks`` for every group of ``df``; returns ``{group: {k: Fit}}``.
 
-    Groups with no non-null value get no entry. ``values`` may carry an
-    already built :func:`value_table`.
-
-    Groups are fitted where their size allows: groups whose distinct values
-    together number at most ``local_limit`` (a fixed bound, whatever the
-    data size: recency takes a few hundred distinct day counts however many
-    lines there are) are fetched as ``(value, weight)`` pairs and fitted
-    with prefix sums on the driver; larger groups run the distributed loop.
-    Both paths follow the same definition and give the same clusters.
+    Groups with no non-null value get no entry.
     """
     ks = [ks] if isinstance(ks, int) else list(ks)
-    group_cols = list(group_cols)
-    limit = LOCAL_LIMIT if local_limit is None else local_limit
-    spark = df.sparkSession if values is None else values.sparkSession
-    own = values is None
-    if own:
-        values = value_table(df, value_col, group_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    values = value_table(df, value_col, group_cols).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def runs(h: Histogram) -> dict[tuple, Question]:
+        return {(k, name): _centres(h, k, start, max_iter) for k in {min(k, h.distinct) for k in ks} for name, start in STARTS.items()}
+
     try:
-        sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("nd")).collect()
-        distinct_n = {tuple(r[c] for c in group_cols): r["nd"] for r in sizes}
-        if not distinct_n:
-            return {}
-        local_groups, budget = set(), limit
-        for g, nd in sorted(distinct_n.items(), key=lambda kv: kv[1]):
-            if nd <= budget:
-                local_groups.add(g)
-                budget -= nd
-        out: dict[tuple, dict[int, Fit]] = {}
-        if local_groups:
-            out.update(_fit_local(values, group_cols, local_groups, len(local_groups) == len(distinct_n), ks, max_iter))
-        remote = {g: nd for g, nd in distinct_n.items() if g not in local_groups}
-        if remote:
-            out.update(_fit_distributed(spark, values, group_cols, remote, ks, max_iter))
-        return out
+        found = answers(values, group_cols, runs)
+        fits = _measured(values, group_cols, {(g, *run): centres for g, (_, per_run) in found.items() for run, centres in per_run.items()})
     finally:
-        if own:
-            values.unpersist()
-
-
-def _choose(g, ks, distinct_n, results) -> dict[int, Fit]:
-    chosen = {}
-    for k in ks:
-        kk = min(k, distinct_n)
-        best = results[(g, kk, "quantile")]
-        alt = results.get((g, kk, "farthest"))
-        if alt is not None and (best.total_sse - alt.total_sse) > 1e-9 * best.total_sse:
-            best = alt
-        # Clusters that ended up empty go, so any value placed later falls to a centre with a rank.
-        centres, counts, sse = zip(*(c for c in zip(best.centres, best.counts, best.sse) if c[1] > 0))
-        chosen[k] = Fit(g, k, list(centres), list(counts), list(sse), best.start, best.iterations)
-    return chosen
-
-
-def _fit_distributed(spark, values: DataFrame, group_cols, distinct_n: dict, ks, max_iter) -> dict[tuple, dict[int, Fit]]:
-    if len(distinct_n) < 1 or not group_cols:
-        part = values
-    else:
-        keys = spark.createDataFrame(list(distinct_n), _schema_for(values, group_cols, []))
-        part = values.join(F.broadcast(keys), list(group_cols), "left_semi")
-    q_seeds = _quantile_seeds(part, group_cols, distinct_n, ks)
-    ff = _farthest_first(part, group_cols, distinct_n, {g: max(ks) for g in distinct_n})
-    # One run per distinct (group, k', start); identical seed lists are run once.
-    runs: dict[tuple, list[float]] = {}
-    for g, nd in distinct_n.items():
-        for k in ks:
-            kk = min(k, nd)
-            runs[(g, kk, "quantile")] = sorted(q_seeds[g][kk])
-            ff_seeds = sorted(ff[g][:kk])
-            if ff_seeds != runs[(g, kk, "quantile")]:
-                runs[(g, kk, "farthest")] = ff_seeds
-    results = _lloyd(spark, part, group_cols, runs, max_iter)
-    return {g: _choose(g, ks, nd, results) for g, nd in distinct_n.items()}
-
-
-def _fit_local(values: DataFrame, group_cols, groups: set, all_groups: bool, ks, max_iter) -> dict[tuple, dict[int, Fit]]:
-    """Exact fits of bounded groups from their ``(value, weight)`` pairs, with prefix sums."""
-    spark = values.sparkSession
-    part = values
-    if not all_groups:
-        keys = spark.createDataFrame(list(groups), _schema_for(values, group_cols, []))
-        part = values.join(F.broadcast(keys), list(group_cols), "left_semi")
-    scale = values.schema["v"].dataType.scale
+        values.unpersist()
+    return {g: {k: _better(fits, g, k, min(k, h.distinct)) for k in ks} for g, (h, _) in found.items()}
+
+
+def _better(fits: dict[tuple, Fit], g: tuple, k: int, n_centres: int) -> Fit:
+    best, other = (fits[g, n_centres, start] for start in STARTS)
+    if best.total_sse - other.total_sse > 1e-9 * best.total_sse:
+        best = other
+    # Clusters that ended up empty go, so any value placed later falls to a centre with a rank.
+    centres, counts, sse = zip(*(c for c in zip(best.centres, best.counts, best.sse) if c[1] > 0))
+    return Fit(g, k, list(centres), list(counts), list(sse))
+
+
+def _measured(values: DataFrame, group_cols: Sequence[str], runs: dict[tuple, list[float]]) -> dict[tuple, Fit]:
+    """Weight and squared error of every cluster of every run, in one aggregation."""
+    if not runs:
+        return {}
     per_group: dict[tuple, list] = {}
-    for r in part.select(*group_cols, "v", "w").collect():
-        per_group.setdefault(tuple(r[c] for c in group_cols), []).append((r["v"], r["w"]))
-    out = {}
-    for g, pairs in per_group.items():
-        pairs.sort()
-        xs = np.array([float(v) for v, _ in pairs])
-        ws = np.array([w for _, w in pairs], dtype=np.int64)
-        ints = [int(v.scaleb(scale)) for v, _ in pairs]
-        sum_prefix = [0] + list(itertools.accumulate(i * w for i, w in zip(ints, ws.tolist())))
-        n_prefix = np.concatenate([[0], np.cumsum(ws)])
-        nd = len(xs)
-        runs: dict[tuple, list[float]] = {}
-        for k in ks:
-            kk = min(k, nd)
-            runs[(g, kk, "quantile")] = _local_quantile_seeds(xs, kk)
-            ff_seeds = sorted(_local_farthest_first(xs, kk))
-            if ff_seeds != runs[(g, kk, "quantile")]:
-                runs[(g, kk, "farthest")] = ff_seeds
-        results = {
-            key: _local_lloyd(key, seeds, xs, ws, sum_prefix, n_prefix, scale, max_iter) for key, seeds in runs.items()
-        }
-        out[g] = _choose(g, ks, nd, results)
-    return out
-
-
-def _local_quantile_seeds(xs: np.ndarray, k: int) -> list[float]:
-    n = len(xs)
-    seeds = []
-    for j in range(k):
-        pos = (2 * j + 1) / (2 * k) * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        frac = pos - lo
-        seeds.append(float(xs[lo]) if frac == 0.0 or xs[lo] == xs[hi] else float(xs[lo] + frac * (xs[hi] - xs[lo])))
-    return sorted(seeds)
-
-
-def _local_farthest_first(xs: np.ndarray, k: int) -> list[float]:
-    chosen = [float(xs[0])]
-    dist = np.abs(xs - xs[0])
-    while len(chosen) < k:
-        i = int(np.argmax(dist))  # first maximum = smallest value on a tie
-        chosen.append(float(xs[i]))
-        dist = np.minimum(dist, np.abs(xs - xs[i]))
-    return chosen
-
-
-def _local_lloyd(key, seeds, xs, ws, sum_prefix, n_prefix, scale, max_iter) -> Fit:
-    centres = list(seeds)
-    iteration = 0
-
-    def bounds(c):
-        mids = np.array([(a + b) / 2.0 for a, b in zip(c, c[1:])])
-        # values <= midpoint j belong to clusters 0..j
-        return [0, *np.searchsorted(xs, mids, side="right").tolist(), len(xs)]
-
-    while True:
-        iteration += 1
-        b = bounds(centres)
-        new = list(centres)
-        for j in range(len(centres)):
-            n = int(n_prefix[b[j + 1]] - n_prefix[b[j]])
-            if n > 0:
-                total = Decimal(sum_prefix[b[j + 1]] - sum_prefix[b[j]]).scaleb(-scale)
-                new[j] = float(total) / float(n)
-        if new == centres:
-            break
-        centres = new
-        if iteration >= max_iter:
-            b = bounds(centres)
-            break
-    counts, sse = [], []
-    for j, c in enumerate(centres):
-        lo, hi = b[j], b[j + 1]
-        counts.append(int(n_prefix[hi] - n_prefix[lo]))
-        seg = xs[lo:hi]
-        sse.append(float(np.sum(ws[lo:hi] * (seg - c) ** 2)) if hi > lo else 0.0)
-    return Fit(key[0], key[1], centres, counts, sse, key[2], iteration)
-
-
-def _lloyd(spark, values: DataFrame, group_cols, runs: dict[tuple, list[float]], max_iter: int) -> dict[tuple, Fit]:
-    run_ids = {key: i for i, key in enumerate(runs)}
-    centres = {key: list(seeds) for key, seeds in runs.items()}
-    done: dict[tuple, Fit] = {}
-    schema = _schema_for(
-        values,
-        group_cols,
-        [
-            T.StructField("run", T.IntegerType()),
-            T.StructField("centres", T.ArrayType(T.DoubleType())),
-            T.StructField("mids", T.ArrayType(T.DoubleType())),
-        ],
-    )
-    active = set(runs)
-    key_of = {v: k for k, v in run_ids.items()}
-    iteration = 0
-    while active:
-        iteration += 1
-        rows = []
-        for key in active:
-            c = centres[key]
-            rows.append((*key[0], run_ids[key], c, [(a + b) / 2.0 for a, b in zip(c, c[1:])]))
-        state = spark.createDataFrame(rows, schema)
-        idx = F.size(F.filter("mids", lambda m: m < F.col("x")))
-        own_centre = F.element_at("centres", idx + 1)
-        stats = (
-            _join_small(values, state, group_cols, len(rows))
-            .withColumn("idx", idx)
-            .groupBy("run", "idx")
-            .agg(
-                F.sum(F.col("v") * F.col("w")).alias("sv"),
-                F.sum("w").alias("n"),
-                F.sum(F.col("w") * F.pow(F.col("x") - own_centre, 2)).alias("sse"),
-            )
-            .collect()
-        )
-        by_run: dict[int, dict[int, tuple]] = {}
-        for r in stats:
-            by_run.setdefault(r["run"], {})[r["idx"]] = (r["sv"], r["n"], r["sse"])
-        for run, per in by_run.items():
-            key = key_of[run]
-            old = centres[key]
-            new = list(old)
-            for i, (sv, n, _) in per.items():
-                new[i] = float(sv) / float(n)
-            if new == old:
-                counts = [int(per.get(i, (0, 0, 0.0))[1]) for i in range(len(old))]
-                sse = [float(per.get(i, (0, 0, 0.0))[2]) for i in range(len(old))]
-                done[key] = Fit(key[0], key[1], old, counts, sse, key[2], iteration)
-                active.discard(key)
-            else:
-                centres[key] = new
-        if active and iteration >= max_iter:
-            done.update(_measure(spark, values, group_cols, {k: centres[k] for k in active}, schema, run_ids))
-            break
-    return done
-
-
-def _measure(spark, values, group_cols, centres: dict[tuple, list[float]], schema, run_ids) -> dict[tuple, Fit]:
-    rows = [(*key[0], run_ids[key], c, [(a + b) / 2.0 for a, b in zip(c, c[1:])]) for key, c in centres.items()]
-    state = spark.createDataFrame(rows, schema)
-    idx = F.size(F.filter("mids", lambda m: m < F.col("x")))
-    stats = (
-        _join_small(values, state, group_cols, len(rows))
-        .withColumn("idx", idx)
-        .groupBy("run", "idx")
-        .agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.pow(F.col("x") - F.element_at("centres", idx + 1), 2)).alias("sse"))
-        .collect()
-    )
-    per: dict[int, dict[int, tuple]] = {}
-    for r in stats:
-        per.setdefault(r["run"], {})[r["idx"]] = (r["n"], r["sse"])
-    out = {}
-    for key, c in centres.items():
-        p = per.get(run_ids[key], {})
-        out[key] = Fit(
-            key[0],
-            key[1],
-            c,
-            [p.get(i, (0, 0.0))[0] for i in range(len(c))],
-            [float(p.get(i, (0, 0.0))[1]) for i in range(len(c))],
-            key[2],
-            MAX_ITER,
-        )
-    return out
+    for i, ((g, *_), centres) in enumerate(runs.items()):
+        per_group.setdefault(g, []).append((i, centres, _midpoints(centres)))
+    schema = T.StructType([values.schema[c] for c in group_cols]).add("runs", RUNS_TYPE)
+    models = values.sparkSession.createDataFrame([(*g, of_group) for g, of_group in per_group.items()], schema)
+    # Without groups there is one row of models.
+    placed = (values.join(models, list(group_cols)) if group_cols else values.crossJoin(F.broadcast(models))).select("x", "w", F.inline("runs"))
+    cluster = F.size(F.filter("mids", lambda m: m < F.col("x")))
+    error = F.col("w") * F.pow(F.col("x") - F.element_at("centres", cluster + 1), 2)
+    rows = placed.groupBy("run", cluster.alias("cluster")).agg(F.sum("w").alias("n"), F.sum(error).alias("sse")).collect()
+    fits = [Fit(g, k, centres, [0] * len(centres), [0.0] * len(centres)) for (g, k, _), centres in runs.items()]
+    for r in rows:
+        fits[r["run"]].counts[r["cluster"]] = r["n"]
+        fits[r["run"]].sse[r["cluster"]] = r["sse"]
+    return dict(zip(runs, fits))
 
 
 # ---------------------------------------------------------------------------
@@ -440,22 +206,6 @@ def literal_rank(value: Column, fit: Fit | None, descending: bool = False) -> Co
     return rank_expr(value, mids, ranks, F.lit(fit.n_ranked), descending)
 
 
-def model_table(spark, fits: dict[tuple, Fit], group_schema: list[T.StructField], prefix: str) -> DataFrame:
-    """Per-group model rows ``(group..., {prefix}_mids, {prefix}_ranks, {prefix}_n)``."""
-    schema = T.StructType(
-        group_schema
-        + [
-            T.StructField(f"{prefix}_mids", T.ArrayType(T.DoubleType())),
-            T.StructField(f"{prefix}_ranks", T.ArrayType(T.IntegerType())),
-            T.StructField(f"{prefix}_n", T.IntegerType()),
-        ]
-    )
-    rows = [
-        (*g, f.midpoints, [r if r is not None else -1 for r in f.ranks], f.n_ranked) for g, f in fits.items()
-    ]
-    return spark.createDataFrame(rows, schema)
-
-
 def fits_frame(spark, fits: dict[tuple, dict[int, Fit]], group_schema: list[T.StructField]) -> DataFrame:
     """Long table of the fitted centres: one row per (group, k, non-empty cluster)."""
     schema = T.StructType(

@@ -1,24 +1,13 @@
-"""Exact and approximate quantiles, grouped, with linear interpolation.
+"""Exact quantiles, grouped, with linear interpolation.
 
 The quantile at probability q of n sorted values is the value at position
 q x (n - 1), interpolated linearly between its two neighbours (the rule of
 pandas, numpy and SQL ``quantile_cont``): ``lo + frac x (hi - lo)``.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which does not survive a group with billions of distinct values,
-so exact ranks are found by *selection* instead:
-
-1. Values are reduced to ``(group, x, w)`` with a partial aggregation, which
-   shrinks repeated values before any shuffle.
-2. Each wanted rank starts with the bracket [min, max] of its group. While
-   a bracket holds more than ``collect_limit`` distinct values, one
-   aggregate job counts the values of every open bracket into ``buckets``
-   equal-width sub-ranges and the sub-range holding the rank becomes the
-   new bracket (its true minimum and maximum, so no rounding creeps in).
-3. Brackets small enough are fetched and the rank is read off exactly.
-
-Only bounded brackets and per-bucket counts reach the driver; every pass
-is a distributed scan. Small inputs finish in two jobs.
+buffer, which does not survive a group with billions of distinct values. Here
+values are reduced to ``(group, x, w)`` with a partial aggregation, and the
+ranks are found with :mod:`valuecraft.operators.histograms`.
 """
 
 from __future__ import annotations
@@ -29,19 +18,14 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-COLLECT_LIMIT = 50_000
-BUCKETS = 1024
+from valuecraft.operators.histograms import answers
 
 
-def weighted_values(df: DataFrame, value_col: str, group_cols: Sequence[str] = (), weight_col: str | None = None) -> DataFrame:
+def weighted_values(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """``(group..., x, w)``: non-null values as doubles with their multiplicity."""
     base = df.filter(F.col(value_col).isNotNull())
-    x = F.col(value_col).cast("double").alias("x")
-    if weight_col is None:
-        return base.groupBy(*group_cols, x).agg(F.count(F.lit(1)).alias("w"))
-    return base.groupBy(*group_cols, x).agg(F.sum(weight_col).cast("bigint").alias("w"))
+    return base.groupBy(*group_cols, F.col(value_col).cast("double").alias("x")).agg(F.count(F.lit(1)).alias("w"))
 
 
 def interpolate(lo: float, hi: float, frac: float) -> float:
@@ -51,16 +35,10 @@ def interpolate(lo: float, hi: float, frac: float) -> float:
     return lo + frac * (hi - lo)
 
 
-def _key(row, group_cols):
-    return tuple(row[c] for c in group_cols)
-
-
-def group_summary(weighted: DataFrame, group_cols: Sequence[str]) -> dict[tuple, dict]:
-    """Count, distinct count, minimum and maximum per group, in one job."""
-    rows = weighted.groupBy(*group_cols).agg(
-        F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct_n"), F.min("x").alias("lo"), F.max("x").alias("hi")
-    ).collect()
-    return {_key(r, group_cols): {"n": r["n"], "distinct_n": r["distinct_n"], "lo": r["lo"], "hi": r["hi"]} for r in rows}
+def neighbours(n: int, probs: Sequence[float]) -> tuple[list[int], list[float]]:
+    """The two ranks around each quantile of ``n`` values, flattened, and its share of the way between them."""
+    positions = [p * (n - 1) for p in probs]
+    return [r for p in positions for r in (math.floor(p), math.ceil(p))], [p - math.floor(p) for p in positions]
 
 
 def exact_quantiles(
@@ -68,9 +46,6 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    weight_col: str | None = None,
-    collect_limit: int = COLLECT_LIMIT,
-    buckets: int = BUCKETS,
     weighted: DataFrame | None = None,
 ) -> dict[tuple, dict]:
     """Exact interpolated quantiles per group.
@@ -80,117 +55,17 @@ def exact_quantiles(
     interpolate in their own arithmetic (whole microseconds, say).
     ``weighted`` may be passed when the caller already holds ``(group, x, w)``.
     """
-    group_cols = list(group_cols)
-    probs = [float(p) for p in probs]
     own = weighted is None
     if own:
-        weighted = weighted_values(df, value_col, group_cols, weight_col).persist(StorageLevel.MEMORY_AND_DISK)
+        weighted = weighted_values(df, value_col, group_cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        info = group_summary(weighted, group_cols)
-        wanted = {}
-        for g, meta in info.items():
-            n = meta["n"]
-            wanted[g] = {r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
-        found = select_ranks(weighted, group_cols, wanted, info, collect_limit, buckets)
-        result = {}
-        for g, meta in info.items():
-            n = meta["n"]
-            qs, parts = [], []
-            for p in probs:
-                pos = p * (n - 1)
-                lo_r, hi_r = math.floor(pos), math.ceil(pos)
-                lo, hi, frac = found[(g, lo_r)], found[(g, hi_r)], pos - lo_r
-                parts.append((lo, hi, frac))
-                qs.append(interpolate(lo, hi, frac))
-            result[g] = {**meta, "q": qs, "parts": parts}
-        return result
+        found = answers(weighted, group_cols, lambda h: {"ranks": h.at_ranks(neighbours(h.weight, probs)[0])})
     finally:
         if own:
             weighted.unpersist()
-
-
-def _target_schema(weighted: DataFrame, group_cols) -> T.StructType:
-    fields = [weighted.schema[c] for c in group_cols]
-    fields += [
-        T.StructField("rank", T.LongType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ]
-    return T.StructType(fields)
-
-
-def _in_brackets(weighted: DataFrame, group_cols, targets: DataFrame) -> DataFrame:
-    side = F.broadcast(targets)
-    joined = weighted.join(side, list(group_cols), "inner") if group_cols else weighted.crossJoin(side)
-    return joined.filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-
-
-def select_ranks(
-    weighted: DataFrame,
-    group_cols: Sequence[str],
-    wanted: dict[tuple, set[int]],
-    info: dict[tuple, dict],
-    collect_limit: int = COLLECT_LIMIT,
-    buckets: int = BUCKETS,
-) -> dict[tuple, float]:
-    """Exact value at each wanted 0-based rank: ``{(group, rank): value}``."""
-    spark = weighted.sparkSession
-    brackets = {}
-    for g, ranks in wanted.items():
-        meta = info[g]
-        for rank in ranks:
-            brackets[(g, rank)] = [meta["lo"], meta["hi"], 0, meta["distinct_n"]]
-    found: dict[tuple, float] = {}
-    schema = _target_schema(weighted, group_cols)
-    while brackets:
-        for t in [t for t, b in brackets.items() if b[0] == b[1]]:
-            found[t] = brackets.pop(t)[0]
-        ready = {t: b for t, b in brackets.items() if b[3] <= collect_limit}
-        if ready:
-            for t in ready:
-                del brackets[t]
-            targets = spark.createDataFrame([(*t[0], t[1], b[0], b[1]) for t, b in ready.items()], schema)
-            per: dict[tuple, list] = {}
-            for r in _in_brackets(weighted, group_cols, targets).select(*group_cols, "rank", "x", "w").collect():
-                per.setdefault((_key(r, group_cols), r["rank"]), []).append((r["x"], r["w"]))
-            for t, b in ready.items():
-                below = b[2]
-                for x, w in sorted(per.get(t, [])):
-                    below += w
-                    if below > t[1]:
-                        found[t] = x
-                        break
-        if not brackets:
-            break
-        targets = spark.createDataFrame([(*t[0], t[1], b[0], b[1]) for t, b in brackets.items()], schema)
-        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-        bucket = F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-        counts = (
-            _in_brackets(weighted, group_cols, targets)
-            .groupBy(*group_cols, "rank", bucket.alias("b"))
-            .agg(F.sum("w").alias("c"), F.count(F.lit(1)).alias("d"), F.min("x").alias("bmin"), F.max("x").alias("bmax"))
-            .collect()
-        )
-        per_t: dict[tuple, list] = {}
-        for r in counts:
-            per_t.setdefault((_key(r, group_cols), r["rank"]), []).append((r["b"], r["c"], r["d"], r["bmin"], r["bmax"]))
-        for t, b in brackets.items():
-            below = b[2]
-            for _, c, d, bmin, bmax in sorted(per_t[t]):
-                if below + c > t[1]:
-                    brackets[t] = [bmin, bmax, below, d]
-                    break
-                below += c
-    return found
-
-
-def approx_quantiles(
-    df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (), accuracy: int = 10_000
-) -> DataFrame:
-    """Approximate quantiles with Spark's streaming sketch: one pass, bounded memory.
-
-    The rank error is at most n / ``accuracy``.
-    """
-    return df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(value_col).cast("double"), [float(p) for p in probs], accuracy).alias("q")
-    )
+    result = {}
+    for g, (h, answer) in found.items():
+        ranks = answer["ranks"]
+        parts = list(zip(ranks[::2], ranks[1::2], neighbours(h.weight, probs)[1]))
+        result[g] = {"n": h.weight, "lo": h.lo, "hi": h.hi, "q": [interpolate(*p) for p in parts], "parts": parts}
+    return result

@@ -5,7 +5,7 @@ All of them are single ``groupBy`` aggregations with algebraic functions
 shuffle: a wholesale account with a tenth of all lines sends one partial row
 per task, not its lines. The recency anchor is the maximum over the
 per-account table (one more tiny aggregate) and reaches the accounts
-as a literal, or, per region, through a broadcast of one row per region.
+as a literal, or, per region, through a join with one row per region.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from valuecraft.functions.columns import elapsed_days, ntz_literal
 from valuecraft.operators.cleaning import ts_in_window
@@ -74,30 +73,17 @@ def account_activity(
     return out.drop("_feature_lines")
 
 
-def anchors(activity: DataFrame, partition_cols: Sequence[str] = ()) -> list:
-    """Latest time per partition (one row each), fetched to the driver: a handful of rows."""
-    return activity.groupBy(*partition_cols).agg(F.max("last_ts").alias("anchor")).collect()
-
-
-def with_recency(activity: DataFrame, partition_cols: Sequence[str] = (), broadcast_limit: int = 100_000) -> DataFrame:
+def with_recency(activity: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``recency``: whole days from each account's last time to its partition's latest time.
 
-    The anchors are computed first (one small job over ``activity``, which
-    callers materialize so the lines are not read twice). A single anchor is
-    inlined as a literal; per-partition anchors are joined back, broadcast
-    when their counted number of rows is within ``broadcast_limit``.
+    ``activity`` is read twice and should be a stored table.
     """
-    rows = anchors(activity, partition_cols)
-    if not partition_cols:
-        anchor = rows[0]["anchor"] if rows else None
-        value = ntz_literal(anchor) if anchor is not None else F.lit(None).cast("timestamp_ntz")
-        joined = activity.withColumn("anchor", value)
+    latest = activity.groupBy(*partition_cols).agg(F.max("last_ts").alias("anchor"))
+    if partition_cols:
+        joined = activity.join(latest, list(partition_cols), "left")
     else:
-        spark = activity.sparkSession
-        schema = T.StructType([activity.schema[c] for c in partition_cols] + [T.StructField("anchor", T.TimestampNTZType())])
-        table = spark.createDataFrame([tuple(r) for r in rows], schema)
-        side = F.broadcast(table) if len(rows) <= broadcast_limit else table
-        joined = activity.join(side, list(partition_cols), "left")
+        anchor = latest.first()["anchor"]
+        joined = activity.withColumn("anchor", F.lit(None).cast("timestamp_ntz") if anchor is None else ntz_literal(anchor))
     return joined.withColumn("recency", elapsed_days("last_ts", "anchor"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from valuecraft.config import DEFAULT_REGION, RFM_K
 from valuecraft.functions.columns import overall_score, value_segment
 from valuecraft.operators.cleaning import clean_lines, region_is, ts_in_window
-from valuecraft.operators.kmeans1d import BROADCAST_GROUPS, Fit, fit_kmeans_1d, fits_frame, literal_rank, rank_expr
+from valuecraft.operators.kmeans1d import Fit, fit_kmeans_1d, fits_frame, literal_rank, rank_expr
 from valuecraft.operators.rfm import last_purchase, rfm_metrics
 from valuecraft.sources.sinks import write_and_read
 from valuecraft.sources.tables import read_order_lines
@@ -88,8 +88,7 @@ def apply_metric_clusters(
     """Add ``{metric}_cluster`` for each metric using fitted models.
 
     Without partitions the centres are inlined as literals. With partitions
-    the models form one row per partition, built on the driver from the
-    fits, so its size is known; it is broadcast when small.
+    the models form one row per partition, which Spark joins as it sees fit.
     """
     if not partition_cols:
         return rfm.withColumns(
@@ -107,8 +106,7 @@ def apply_metric_clusters(
                 row += [f.midpoints, [r if r is not None else -1 for r in f.ranks], f.n_ranked]
         rows.append(tuple(row))
     models = rfm.sparkSession.createDataFrame(rows, _model_rows_schema(rfm, partition_cols, metrics))
-    side = F.broadcast(models) if len(rows) <= BROADCAST_GROUPS else models
-    joined = rfm.join(side, list(partition_cols), "left")
+    joined = rfm.join(models, list(partition_cols), "left")
     out = joined.withColumns(
         {
             f"{m}_cluster": rank_expr(F.col(m), F.col(f"{m}_mids"), F.col(f"{m}_ranks"), F.col(f"{m}_n"), DESCENDING[m])
