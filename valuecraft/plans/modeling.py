@@ -22,6 +22,7 @@ partitioning or on the rows around an account.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -51,7 +52,7 @@ from valuecraft.operators import evaluation as E
 from valuecraft.operators.knn import knn_vote
 from valuecraft.plans.labels import label_table
 from valuecraft.plans.segments import region_lines
-from valuecraft.sources.sinks import checkpointed, write_and_read
+from valuecraft.sources.sinks import checkpointed, publish, published, write_and_read
 
 FEATURES = (
     "recency",
@@ -358,11 +359,10 @@ def compare_models(spark: SparkSession, base_dir: str, region: str = DEFAULT_REG
 # The saved model
 
 
-_SAVED: dict[tuple, str] = {}
-
-
-def _model_key(base_dir: str, region: str) -> tuple:
-    return (os.path.abspath(base_dir) if "://" not in base_dir else base_dir, region)
+def _model_name(base_dir: str, region: str) -> str:
+    """Name under which the model for this data and region is published."""
+    location = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    return "ltv-model-" + hashlib.sha256(f"{location}\n{region}".encode()).hexdigest()[:16]
 
 
 def save_ltv_model(model: PipelineModel, fits: dict, path: str) -> None:
@@ -389,9 +389,10 @@ def load_ltv_model(spark: SparkSession, path: str):
 def train_ltv_model(
     spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION, output_root: str | None = None
 ) -> tuple[DataFrame, str]:
-    """Fit the boosted-tree class model on the train split, save it with the RFM centres.
+    """Fit the boosted-tree class model on the train split and save it with the RFM centres and its accuracy.
 
-    Returns ``(accuracy per split, saved path)``.
+    The saved model is published last, so :func:`saved_model_path` finds it
+    from any process. Returns ``(accuracy per split, saved path)``.
     """
     table, model_parts = labelled_model_inputs(spark, base_dir, region)
     data = features_from_labels(table).withColumn("split", split_of()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -399,10 +400,11 @@ def train_ltv_model(
     model = gbt_pipeline().fit(_prepared(train))
     path = scratch_dir(spark, "ltv_model", root=output_root, create=False)
     save_ltv_model(model, model_parts["rfm"], path)
-    _SAVED[_model_key(base_dir, region)] = path
-    pred = model.transform(_prepared(data))
-    report = E.accuracy_by_split(pred)
-    return spark.createDataFrame(report.collect(), report.schema), path
+    report = E.accuracy_by_split(model.transform(_prepared(data)))
+    report.coalesce(1).write.parquet(f"{path}/accuracy")
+    data.unpersist()
+    publish(spark, _model_name(base_dir, region), path, output_root)
+    return spark.read.schema(report.schema).parquet(f"{path}/accuracy"), path
 
 
 def train_ltv_model_report(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:
@@ -411,12 +413,9 @@ def train_ltv_model_report(spark: SparkSession, base_dir: str, region: str = DEF
     return report
 
 
-def saved_model_path(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> str:
-    """Location of the model trained for this data and region in this process, training it if needed."""
-    key = _model_key(base_dir, region)
-    if key not in _SAVED:
-        train_ltv_model(spark, base_dir, region)
-    return _SAVED[key]
+def saved_model_path(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION, root: str | None = None) -> str:
+    """Location of the model last saved for this data and region; trains one if there is none."""
+    return published(spark, _model_name(base_dir, region), root) or train_ltv_model(spark, base_dir, region, root)[1]
 
 
 def predict_classes(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from valuecraft.config import scratch_dir, scratch_root
+from valuecraft.sources.storage import list_names, make_dirs, read_text, write_text_once
 
 
 def write_table(df: DataFrame, name: str, root: str | None = None, partition_by: Sequence[str] = ()) -> str:
@@ -38,3 +39,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _records(spark: SparkSession, name: str, root: str | None) -> str:
+    return f"{(root or scratch_root(spark)).rstrip('/')}/current/{name}"
+
+
+def publish(spark: SparkSession, name: str, path: str, root: str | None = None) -> None:
+    """Make ``path`` the current location of ``name``, for this and later processes with the same root.
+
+    Each call adds a numbered record after the result is complete, so readers
+    never see a run that stopped halfway.
+    """
+    folder = _records(spark, name, root)
+    make_dirs(spark, folder)
+    write_text_once(spark, f"{folder}/{len(list_names(spark, folder)) + 1:09d}", path)
+
+
+def published(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """The location that :func:`publish` recorded last for ``name``, None if there is none."""
+    folder = _records(spark, name, root)
+    names = list_names(spark, folder)
+    return read_text(spark, f"{folder}/{names[-1]}") if names else None
