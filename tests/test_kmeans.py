@@ -95,15 +95,12 @@ def test_rank_is_monotone_and_null_stays_null(spark):
 
 def test_values_between_the_clusters_get_a_rank(spark):
     """The best start leaves a cluster empty; a value that lies in its range still has a place."""
-    rng = np.random.default_rng(0)
-    for _ in range(40):
-        values = np.unique(np.round(rng.lognormal(2, 2, 9), 1))
-        df = spark.createDataFrame([(float(v),) for v in values], "v double")
-        fit = fit_kmeans_1d(df, "v", 6)[()][6]
-        assert all(fit.counts) and fit.ranks == list(range(len(fit.centres)))
-        if len(fit.centres) < min(6, len(values)):
-            break
-    places = spark.createDataFrame([(float(v),) for v in np.linspace(-10, 2 * values.max(), 200)], "v double")
+    counts = {1: 3, 6: 4, 7: 14, 8: 28, 9: 22, 101: 4, 107: 12, 111: 19, 114: 9, 118: 14, 120: 14, 127: 1}
+    values = [float(v) for v, n in counts.items() for _ in range(n)]
+    assert 0 in brute_force(values, 4)[2]
+    fit = fit_kmeans_1d(spark.createDataFrame([(v,) for v in values], "v double"), "v", 4)[()][4]
+    assert all(fit.counts) and fit.ranks == list(range(len(fit.centres))) and len(fit.centres) == 3
+    places = spark.createDataFrame([(float(v),) for v in np.linspace(-10, 2 * max(values), 200)], "v double")
     for descending in (False, True):
         ranks = {r[0] for r in places.select(literal_rank(F.col("v"), fit, descending)).collect()}
         assert ranks == set(range(len(fit.centres)))
