@@ -4,8 +4,8 @@ The models are MLlib estimators on the eight unscaled features of the
 labelled accounts. Where MLlib's algorithm differs from the usual
 single-machine library, the estimator below is the nearest MLlib form:
 
-* softmax boosted trees -> one binary gradient-boosted tree model per class
-  (``OneVsRest``; MLlib's GBT is binary only), winner by largest margin;
+* softmax boosted trees -> Newton steps fitted with MLlib's regression trees
+  (:mod:`valuecraft.operators.boosting`; MLlib's own GBT is binary only);
 * logistic regression with C = 1 -> ``regParam = 1 / (C n)``, no feature
   standardization, so the objective is the same penalized log-loss;
 * linear SVM with C = 1 -> ``LinearSVC`` (hinge loss) per class with
@@ -33,7 +33,6 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -49,6 +48,7 @@ from pyspark.sql import functions as F
 from valuecraft.config import DEFAULT_REGION, SPLIT_SEED, TEST_SHARE, scratch_dir
 from valuecraft.functions.columns import hash_fraction_bucket, segment_code
 from valuecraft.operators import evaluation as E
+from valuecraft.operators.boosting import SoftmaxTrees
 from valuecraft.operators.knn import knn_vote
 from valuecraft.plans.labels import label_table
 from valuecraft.plans.segments import region_lines
@@ -203,10 +203,9 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
-def gbt_pipeline(max_depth: int = 3, step: float = 0.1, rounds: int = 100, seed: int = 1) -> Pipeline:
-    """Boosted trees, one binary model per class, winner by margin."""
-    gbt = GBTClassifier(maxDepth=max_depth, stepSize=step, maxIter=rounds, seed=seed, featuresCol="features")
-    return Pipeline(stages=[_assembler(), OneVsRest(classifier=gbt, parallelism=3)])
+def gbt_pipeline(max_depth: int = 3, step: float = 0.1, rounds: int = 100, seed: int = 1) -> SoftmaxTrees:
+    """Boosted trees on the log-loss of all three classes together."""
+    return SoftmaxTrees(FEATURES, classes=3, max_depth=max_depth, step=step, rounds=rounds, seed=seed)
 
 
 def pooled_variance(train: DataFrame) -> float:
