@@ -23,7 +23,7 @@ from valuecraft.operators.cleaning import (
     ts_in_window,
 )
 from valuecraft.operators.rfm import lifetime_summary, revenue_sum, window_revenue
-from valuecraft.sources.sinks import checkpointed, write_table
+from valuecraft.sources.sinks import checkpointed, publish, published, source_name, write_table
 from valuecraft.sources.tables import read_order_lines
 
 NUMERIC_COLUMNS = ("quantity", "unit_price_net", "amount")
@@ -44,14 +44,22 @@ def ingest_order_lines(spark: SparkSession, base_dir: str, output_root: str | No
     rows; each run writes both as one new table partitioned by ``status``
     under ``output_root`` (the clean table is ``status=clean``, the
     quarantine ``status=quarantine``, one row per ``line_id`` with its raw
-    text). The clean table is returned.
+    text). The finished table is published last and takes the place of the
+    one before for whoever looks it up with :func:`ingested_path`. The clean
+    table is returned.
     """
     raw = read_order_lines(spark, base_dir)
     sorted_rows = sorted_lines(raw).select(*CLEAN_COLUMNS, "created", "reason", "status")
     path = write_table(sorted_rows, "order_lines_ingest", output_root, partition_by=("status",))
+    publish(spark, source_name("order-lines", base_dir), path, output_root)
     return ingested_clean(spark, path)
 
 
+def ingested_path(spark: SparkSession, base_dir: str, output_root: str | None = None) -> str | None:
+    """Location of the line table that the last complete ingest of this data folder wrote, None before the first."""
+    return published(spark, source_name("order-lines", base_dir), output_root)
+
+
 def ingested_clean(spark: SparkSession, path: str) -> DataFrame:
     """The clean line table of an ingest run (partition ``status=clean``)."""
     return spark.read.parquet(path).filter(F.col("status") == "clean").select(*CLEAN_COLUMNS)

@@ -22,9 +22,7 @@ partitioning or on the rows around an account.
 
 from __future__ import annotations
 
-import hashlib
 import math
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -52,7 +50,7 @@ from valuecraft.operators.boosting import SoftmaxTrees
 from valuecraft.operators.knn import knn_vote
 from valuecraft.plans.labels import label_table
 from valuecraft.plans.segments import region_lines
-from valuecraft.sources.sinks import checkpointed, publish, published, write_and_read
+from valuecraft.sources.sinks import checkpointed, publish, published, source_name, write_and_read
 
 FEATURES = (
     "recency",
@@ -358,12 +356,6 @@ def compare_models(spark: SparkSession, base_dir: str, region: str = DEFAULT_REG
 # The saved model
 
 
-def _model_name(base_dir: str, region: str) -> str:
-    """Name under which the model for this data and region is published."""
-    location = base_dir if "://" in base_dir else os.path.abspath(base_dir)
-    return "ltv-model-" + hashlib.sha256(f"{location}\n{region}".encode()).hexdigest()[:16]
-
-
 def save_ltv_model(model: PipelineModel, fits: dict, path: str) -> None:
     """Persist the fitted pipeline and the recency, frequency and revenue centres next to it."""
     model.write().save(f"{path}/model")
@@ -402,7 +394,7 @@ def train_ltv_model(
     report = E.accuracy_by_split(model.transform(_prepared(data)))
     report.coalesce(1).write.parquet(f"{path}/accuracy")
     data.unpersist()
-    publish(spark, _model_name(base_dir, region), path, output_root)
+    publish(spark, source_name("ltv-model", base_dir, region), path, output_root)
     return spark.read.schema(report.schema).parquet(f"{path}/accuracy"), path
 
 
@@ -414,7 +406,7 @@ def train_ltv_model_report(spark: SparkSession, base_dir: str, region: str = DEF
 
 def saved_model_path(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION, root: str | None = None) -> str:
     """Location of the model last saved for this data and region; trains one if there is none."""
-    return published(spark, _model_name(base_dir, region), root) or train_ltv_model(spark, base_dir, region, root)[1]
+    return published(spark, source_name("ltv-model", base_dir, region), root) or train_ltv_model(spark, base_dir, region, root)[1]
 
 
 def predict_classes(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:

@@ -7,6 +7,8 @@ whole table instead of appending to, or deleting, an earlier one.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def source_name(kind: str, base_dir: str, *parts: str) -> str:
+    """Name to publish a result of this ``kind`` under; the same in every process for the same data folder and parts."""
+    location = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    return f"{kind}-" + hashlib.sha256("\n".join([location, *parts]).encode()).hexdigest()[:16]
+
+
 def _records(spark: SparkSession, name: str, root: str | None) -> str:
     return f"{(root or scratch_root(spark)).rstrip('/')}/current/{name}"
 
