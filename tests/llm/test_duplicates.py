@@ -143,5 +143,19 @@ def test_repeated_passages_of_lines(spark):
         assert got[i].text == (t if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in got[i].removed_lines))
 
 
+def test_passages_go_whole_though_an_earlier_text_has_a_part(spark):
+    rng = random.Random(4)
+    own = lambda: sentence(rng, 15)
+    rows, want = [], {}
+    for k in range(0, 180, 3):
+        passage = [own() for _ in range(4)]
+        part = passage[:3] if k % 2 else passage[1:]
+        rows += [(k, [own(), *part, own()]), (k + 1, [own(), *passage, own()]), (k + 2, [own(), own(), *passage, own()])]
+        want[k + 2] = [2, 3, 4, 5]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")
+    got = {r.doc_id: r.removed_lines for r in lines.remove_repeats(docs).collect()}
+    assert {i: got[i] for i in want} == want
+
+
 def test_no_lines(no_docs):
     assert lines.remove_repeats(no_docs).count() == 0

@@ -12,11 +12,10 @@ NOISE_WORDS = 25
 SURE_WORDS = 50
 
 
-def _common_start(a: str, b: str) -> Column:
-    """Number of lines with equal hashes at the start of two arrays."""
-    equal = F.zip_with(a, b, lambda x, y: x["hash"].eqNullSafe(y["hash"]))
-    first_off = F.array_position(equal, False)
-    return F.when(first_off > 0, first_off - 1).otherwise(F.size(equal)).cast("int")
+def _paths(side: str) -> Column:
+    """For each line on one side of a fingerprint, a hash of all lines from the fingerprint to it."""
+    hashes = F.col(side)["hash"]
+    return F.transform(side, lambda x, i: F.struct(x["pos"].alias("line"), F.xxhash64("print", F.lit(side), F.slice(hashes, F.lit(1), i + 1)).alias("path")))
 
 
 def fingerprints(lines: DataFrame, noise_words: int, sure_words: int) -> DataFrame:
@@ -46,9 +45,9 @@ def fingerprints(lines: DataFrame, noise_words: int, sure_words: int) -> DataFra
 def remove_repeats(docs: DataFrame, noise_words: int = NOISE_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
     """Delete lines that repeat a passage of an earlier document, or of an earlier place in the same one.
 
-    Documents are in the order of ``doc_id``. Each fingerprint is joined with
-    its first place anywhere, the match is extended line by line both ways,
-    and the later copy is deleted. Two lines are equal when their words are,
+    Documents are in the order of ``doc_id``. A line near a fingerprint
+    is deleted if an earlier place has the same fingerprint and the same lines
+    from there to this one, so each line may repeat another document. Two lines are equal when their words are,
     whatever the white space. A passage of ``sure_words`` words in whole lines
     is found for certain, one of fewer than ``noise_words`` never.
 
@@ -64,10 +63,13 @@ def remove_repeats(docs: DataFrame, noise_words: int = NOISE_WORDS, sure_words:
     before = F.sum("words").over(Window.partitionBy("row").orderBy("pos")) - F.col("words")
     prints = staged(fingerprints(lines.withColumn("before", before), noise_words, sure_words), "line-fingerprints")
 
-    first = prints.groupBy("print").agg(F.min(F.struct("row", "pos", "up", "down")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = with_group_values(prints, staged(first, "first-places"), "print", "n").where("struct(row, pos) > struct(first.row, first.pos)")
-    matched = F.concat(F.slice("up", 1, _common_start("up", "first.up")), F.slice("down", 1, _common_start("down", "first.down")))
-    removed = later.select("row", F.explode(matched["pos"]).alias("pos")).groupBy("row").agg(F.sort_array(F.collect_set("pos")).alias("removed_lines"))
+    shared = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1")
+    shared = with_group_values(prints, staged(shared, "shared-fingerprints"), "print", "n")
+    paths = shared.select("row", "pos", F.explode(F.concat(_paths("up"), _paths("down"))).alias("x")).select("row", "pos", "x.*")
+    paths = staged(paths, "line-paths")
+    first = paths.groupBy("path").agg(F.min(F.struct("row", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = with_group_values(paths, staged(first, "first-places"), "path", "n").where("struct(row, pos) > first")
+    removed = later.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
     found = texts.join(removed.hint("shuffle_hash"), "row", "left")
     gone = F.coalesce("removed_lines", F.array().cast("array<int>"))
