@@ -50,6 +50,15 @@ def test_long_texts_are_cut_without_a_trace(ranked, reference, monkeypatch):
     assert [x.tolist() for x in ranked.encode(texts)] == [reference.encode_ordinary(t) for t in texts]
 
 
+def test_a_piece_of_any_length_stays_whole(ranked):
+    from valuecraft.llm import pieces
+
+    texts = ["one two", "7" * (pieces.CHARS_AT_ONCE + 5), "one two"]  # made up: a number without a break
+    ids = list(ranked.encode(texts))
+    assert [ranked.decode(x).decode() for x in ids] == texts
+    assert ids[0].tolist() == ids[2].tolist()
+
+
 def test_round_trip_and_offsets(docs, rows, ranked):
     got = {r.doc_id: r for r in bytebpe.decode(bytebpe.encode(docs, ranked, with_offsets=True), ranked).collect()}
     assert len(got) == len(rows)

@@ -41,13 +41,13 @@ def character_classes() -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64, for hashes of any slice from running sums."""
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of an odd base and of its inverse modulo 2**64, for hashes of any slice from running sums."""
     base = 0xD6E8FEB86659FD93
     inverse = pow(base, -1, 1 << 64)
     out = []
     for b in (base, inverse):
-        p = np.ones(CHARS_AT_ONCE + 1, np.uint64)
+        p = np.ones(size, np.uint64)
         p[1:] = b
         out.append(np.multiply.accumulate(p))
     return out[0], out[1]
@@ -114,7 +114,7 @@ class PieceEncoder:
         """Ids of ``text``; per piece its first character and its number of ids."""
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         starts = piece_starts(codes, text_starts)
-        up, down = _powers()
+        up, down = _powers(max(codes.size, CHARS_AT_ONCE))  # an endless piece is longer
         sums = np.zeros(codes.size + 1, np.uint64)
         np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: codes.size], out=sums[1:])
         ends = np.append(starts[1:], codes.size)
