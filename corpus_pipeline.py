@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuecraft.config import scratch_dir, table_path
 from valuecraft.llm import bytebpe, exact, language, packing, simhash
@@ -23,9 +24,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; null texts and texts without letters go."""
-    predicted = staged(language.predict(docs, language.fit(docs)), "languages")
-    return _without(docs, predicted.where(predicted["lang_pred"] == language.UNKNOWN))
+    """Keep the documents whose language can be told; null texts and texts without letters go.
+
+    Without any labelled text no language can be learnt, and all texts with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return _without(docs, docs.where(~F.coalesce("text", F.lit("")).rlike(r"\p{L}")))
+    predicted = staged(language.predict(docs, model), "languages")
+    return _without(docs, predicted.where((F.col("lang_pred") == language.UNKNOWN) & (F.col("score") == 0)))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
