@@ -64,6 +64,13 @@ def test_knn_vote_matches_brute_force(spark, opts):
     assert got == brute_knn(train, test, 5)
 
 
+def test_knn_looks_into_the_far_one_of_three_bands(spark):
+    train = [(i, a, b, lab) for i, (a, b, lab) in enumerate([(0, 40, 0), (1, 40, 0), (30, 40, 0), (31, 0, 1), (60, 0, 1), (61, 0, 1)])]
+    tdf = spark.createDataFrame(train, "order_id long, a int, b int, label int")
+    qdf = spark.createDataFrame([(9, 0.5, 0.0)], "order_id long, a double, b double")
+    assert [r["prediction"] for r in knn_vote(tdf, qdf, ["a", "b"], k=1, band_rows=2).collect()] == [1]
+
+
 def test_knn_with_fewer_train_rows_than_k(spark):
     tdf = spark.createDataFrame([(1, 0.0, 0.0, 2), (2, 1.0, 1.0, 1)], "order_id long, a double, b double, label int")
     qdf = spark.createDataFrame([(9, 0.2, 0.2)], "order_id long, a double, b double")
