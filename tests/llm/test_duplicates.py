@@ -157,5 +157,15 @@ def test_passages_go_whole_though_an_earlier_text_has_a_part(spark):
     assert {i: got[i] for i in want} == want
 
 
+def test_passages_go_to_their_last_line(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(0, 600, 2):
+        passage = [sentence(rng, rng.randint(6, 24)) for _ in range(8)]
+        rows += [(i, "\n".join([sentence(rng, 15), *passage, sentence(rng, 15)])) for i in (k, k + 1)]
+    got = {r.doc_id: r.removed_lines for r in lines.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == (list(range(1, 9)) if i % 2 else []) for i in got)
+
+
 def test_no_lines(no_docs):
     assert lines.remove_repeats(no_docs).count() == 0

@@ -39,6 +39,9 @@ def fingerprints(lines: DataFrame, noise_words: int, sure_words: int) -> DataFra
     near = doc.rangeBetween(0, sure_words - noise_words)
     chosen = F.min(F.when(F.col("print").isNotNull(), F.struct("print", "pos"))).over(near)
     chosen = hashed.select("*", chosen.alias("x")).where("x IS NOT NULL").select("row", "x.*").distinct()
+    # The last fingerprint that is sure to be shared may start a line further up, so ``down`` reaches on from the line's end.
+    further = F.coalesce(F.lead("down").over(doc), F.slice("down", 1, 0))
+    hashed = hashed.withColumn("down", F.concat(F.slice("down", 1, 1), further))
     return hashed.select("row", "pos", "print", "up", "down").join(chosen, ["row", "pos", "print"], "left_semi")
 
 
