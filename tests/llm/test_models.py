@@ -54,9 +54,20 @@ def test_scores_of_texts(docs, rows, no_docs):
     assert math.isclose(alone.score, -math.log10(256), rel_tol=1e-6)
 
 
-def test_probabilities_add_up_to_one(docs, monkeypatch):
-    monkeypatch.setattr(ppm, "MAX_NODES", 3000)  # some strings are too rare for the trie
-    model = ppm.fit(docs)
+def test_rare_strings_count_like_frequent_ones(docs, monkeypatch):
+    training = docs.where("doc_id % 4 != 0")
+    counts = ppm.count_strings(training).toPandas()
+    model = ppm.ByteModel(counts["code"].to_numpy(np.uint64), counts["n"].to_numpy())
+    want = {r.doc_id: model.logs(*ppm.strings([b" ".join(ppm.words_of(r.text))])[:2]).sum() for r in docs.collect()}
+    for most in (0, 3000, 1 << 21):
+        monkeypatch.setattr(ppm, "MAX_NODES", most)
+        got = {r.doc_id: r.score for r in ppm.score(docs, training).collect()}
+        assert all(math.isclose(got[i], want[i], rel_tol=1e-5) for i in want)
+
+
+def test_probabilities_add_up_to_one(docs):
+    counts = ppm.count_strings(docs).toPandas()
+    model = ppm.ByteModel(counts["code"].to_numpy(np.uint64), counts["n"].to_numpy())
     for context in (b"", b"a", b"abc de", b"zzz"):
         # The chance of each next byte: what a text with it has beyond the rest, which is the same context again.
         codes, predicted, _ = ppm.strings([context + bytes([b]) for b in range(256)])
