@@ -25,7 +25,7 @@ HASH_BITS = 60
 # Vectors of one block; the neighbours of a vector are its own block and the one before.
 WINDOW = 256
 
-# Chance that a pair right at the threshold meets in no pass.
+# Chance that a pair right at the threshold meets in no pass, if the label's vectors are evenly spread; it is higher where they lean one way.
 MISS = 1e-4
 
 # Rows of one side of a comparison within a large group.
@@ -55,7 +55,7 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def passes_needed(rows: int, threshold: float, window: int = WINDOW, miss: float = MISS) -> int:
-    """Passes after which a pair at the threshold has met with probability ``1 - miss``, among ``rows`` vectors of a label."""
+    """Passes after which a pair at the threshold has met with probability ``1 - miss``, among ``rows`` evenly spread vectors of a label."""
     bits = max(0.0, math.log2(max(rows, 1) / window))
     meets = (1 - math.acos(threshold) / math.pi) ** bits
     return 2 if meets > 1 - miss else max(2, math.ceil(math.log(miss) / math.log(1 - meets)))
