@@ -1,8 +1,8 @@
 """Ready-made corpus jobs over a folder of tables; each returns one DataFrame.
 
-The jobs read ``documents`` (``doc_id``, ``text``, ``lang``) or ``embeddings``
-(``vec_id``, ``embedding``, ``label``) and run one operator over the whole
-table. Those that tokenize take the folder with the vocabulary files, by
+The jobs read ``documents`` (``doc_id``, ``text``, ``lang``), ``embeddings``
+(``vec_id``, ``embedding``, ``label``) or ``pages`` (``page_id``, ``url``,
+``html``) and run one operator over the whole table. Those that tokenize take the folder with the vocabulary files, by
 default the one that ``TOKENIZER_DIR`` names.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuecraft.config import scratch_dir, table_path
-from valuecraft.llm import bytebpe, embeddings, exact, language, lines, ordering, packing, ppm, sharding, simhash
+from valuecraft.llm import articles, bytebpe, embeddings, exact, language, lines, ordering, packing, ppm, sharding, simhash, whitening
 from valuecraft.llm.common import staged
 
 
@@ -98,3 +98,15 @@ def exact_duplicates(spark: SparkSession, base_dir: str, index_path: str | None
 def without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of lines that an earlier document has."""
     return lines.remove_repeats(_documents(spark, base_dir))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16 strongest whitened coordinates of every embedding, on a grid of 64 steps per unit."""
+    found = whitening.whiten(spark.read.parquet(table_path(base_dir, "embeddings")), components=16, steps=64, origin=1_000_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    found = articles.extract(spark.read.parquet(table_path(base_dir, "pages")))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
