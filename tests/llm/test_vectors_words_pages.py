@@ -92,7 +92,7 @@ def misspelt() -> list[str | None]:
     return texts + [None, "", "12 ... short words", *["repeated repeated"] * 3]
 
 
-@pytest.mark.parametrize("cell_words, sample", [(8192, 1 << 20), (20, 1 << 20), (20, 60)])
+@pytest.mark.parametrize("cell_words, sample", [(8192, 1 << 18), (20, 1 << 18), (20, 60)])
 def test_spelling_variants(spark, misspelt, monkeypatch, cell_words, sample):
     monkeypatch.setattr(spelling, "CELL_WORDS", cell_words)
     monkeypatch.setattr(spelling, "SAMPLE_WORDS", sample)

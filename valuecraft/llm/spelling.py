@@ -30,7 +30,7 @@ CELL_WORDS = 8192
 BOX_WORDS = 8
 
 # The top of the trees is cut by so many words at most, spread evenly by hash. Every word is then placed.
-SAMPLE_WORDS = 1 << 20
+SAMPLE_WORDS = 1 << 18
 
 # Searches and comparisons done at once within a task; bounds its memory.
 SEARCHES_AT_ONCE = 2048
@@ -125,8 +125,8 @@ def _top_trees(words: DataFrame) -> dict[int, LetterTree]:
     """The upper part of the tree of every length with words for several tasks."""
     total = words.count()
     keep = words if total <= SAMPLE_WORDS else words.where(F.pmod(F.xxhash64("word"), F.lit(total)) < SAMPLE_WORDS)
-    sample = keep.select("word", F.char_length("word").alias("length")).toPandas()
-    per_cell = max(16, CELL_WORDS * len(sample) // max(total, 1))
+    sample = keep.select("word", F.char_length("word").alias("length")).toArrow().to_pandas()
+    per_cell = max(8, CELL_WORDS * len(sample) // max(total, 1))
     return {int(length): LetterTree(letter_counts(letters(part["word"], int(length))), per_cell) for length, part in sample.groupby("length") if len(part) > per_cell}
 
 
