@@ -55,6 +55,11 @@ def letter_counts(codes: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount(slots, minlength=len(codes) * DIMS), 127).reshape(-1, DIMS).astype(np.int8)
 
 
+def odd_letters(counts: np.ndarray) -> np.ndarray:
+    """A bit per letter that occurs an odd number of times; one edit changes two bits at most."""
+    return np.packbits(counts & 1, axis=1).view(np.uint32)[:, 0]
+
+
 class LetterTree:
     """A k-d tree over letter counts. Node ``i`` sends counts up to ``cut[i]`` of letter ``dim[i]`` to ``low[i]``, others to ``high[i]``; leaves have ``dim`` -1."""
 
@@ -90,7 +95,10 @@ class LetterTree:
             node[inner] = np.where(counts[inner, self.dim[at]] <= self.cut[at], self.low[at], self.high[at])
 
     def reach(self, counts: np.ndarray, fewer: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and leaves that hold what one more letter, and one less if ``fewer``, can turn each row into."""
+        """Rows and leaves that hold what one more letter can turn each row into or, if ``fewer``, one more of a letter and one less of an earlier one.
+
+        The second is half of all replacements; the others are found from the other word.
+        """
         row, node = np.arange(len(counts)), np.zeros(len(counts), np.int32)
         up = np.full(len(counts), -1, np.int32)  # the letter that a box needs more of; -1 while there is none
         down = up.copy() if fewer else up - 1
@@ -103,8 +111,8 @@ class LetterTree:
             row, node, up, down, dim, cut = (a[~at_leaf] for a in (row, node, up, down, dim, cut))
             value = counts[row, dim].astype(np.int32)
             below = value <= cut
-            climb = below & (value == cut) & ((up == -1) | (up == dim))
-            drop = ~below & (value == cut + 1) & ((down == -1) | (down == dim))
+            climb = below & (value == cut) & (((up == -1) & (dim > down)) | (up == dim))
+            drop = ~below & (value == cut + 1) & (((down == -1) & ((up == -1) | (dim < up))) | (down == dim))
             low, high = self.low[node], self.high[node]
             row = np.concatenate([row, row[climb], row[drop]])
             node = np.concatenate([np.where(below, low, high), high[climb], low[drop]])
@@ -160,11 +168,13 @@ def _compare(cell: pd.DataFrame) -> pd.DataFrame:
     length = int(own["length"].iloc[0])
     codes = letters(own["word"], length)
     counts = letter_counts(codes)
+    odd = odd_letters(counts)
     tree = LetterTree(counts, BOX_WORDS)
     order = np.concatenate(list(tree.rows.values()))
     size, start = np.zeros(len(tree.dim), np.int64), np.zeros(len(tree.dim), np.int64)
     size[list(tree.rows)] = [len(r) for r in tree.rows.values()]
     start[list(tree.rows)] = np.cumsum(size[list(tree.rows)]) - size[list(tree.rows)]
+    own_words, own_n = own["word"].to_numpy(), own["n"].to_numpy()
     visitors = cell[cell["visitor"]]
     for own_length, group in visitors.groupby(visitors["word"].str.len()):
         shorter = int(own_length) < length
@@ -172,6 +182,7 @@ def _compare(cell: pd.DataFrame) -> pd.DataFrame:
             asked = group.iloc[at : at + SEARCHES_AT_ONCE]
             asked_codes = letters(asked["word"], int(own_length))
             asked_counts = letter_counts(asked_codes)
+            asked_odd, asked_words, asked_n = odd_letters(asked_counts), asked["word"].to_numpy(), asked["n"].to_numpy()
             rows, leaves = tree.reach(asked_counts, fewer=not shorter)
             ends = np.cumsum(size[leaves])
             step = max(1, LETTERS_AT_ONCE // (length + DIMS))
@@ -179,14 +190,17 @@ def _compare(cell: pd.DataFrame) -> pd.DataFrame:
                 pair = np.arange(low, min(low + step, int(ends[-1])))
                 box = np.searchsorted(ends, pair, side="right")
                 a, b = rows[box], order[start[leaves[box]] + pair - ends[box] + size[leaves[box]]]
-                change = counts[b] - asked_counts[a]
-                close = np.abs(change).sum(1, dtype=np.int32) <= (1 if shorter else 2)
+                close = np.bitwise_count(asked_odd[a] ^ odd[b]) <= (1 if shorter else 2)
                 a, b = a[close], b[close]
                 same = one_edit_apart(asked_codes[a], codes[b])
-                one, other = asked.iloc[a[same]], own.iloc[b[same]]
-                found.append(pd.DataFrame({"word": one["word"].to_numpy(), "near": other["word"].to_numpy(), "near_n": other["n"].to_numpy()}))
-                if shorter:
-                    found.append(pd.DataFrame({"word": other["word"].to_numpy(), "near": one["word"].to_numpy(), "near_n": one["n"].to_numpy()}))
+                a, b = a[same], b[same]
+                if not shorter:  # both words may have found the other
+                    change = counts[b] - asked_counts[a]
+                    more, less = change.argmax(1), change.argmin(1)
+                    once = (more > less) | ((more == less) & (asked_words[a] < own_words[b]))
+                    a, b = a[once], b[once]
+                one, other = (asked_words[a], asked_n[a]), (own_words[b], own_n[b])
+                found += [pd.DataFrame({"word": x[0], "near": y[0], "near_n": y[1]}) for x, y in ((one, other), (other, one))]
     return pd.concat(found)
 
 
