@@ -59,6 +59,14 @@ def test_a_piece_of_any_length_stays_whole(ranked):
     assert ids[0].tolist() == ids[2].tolist()
 
 
+def test_words_that_share_a_hash_are_told_apart(ranked, reference):
+    # Thue-Morse words and their opposites have equal polynomial hashes modulo a power of two.
+    words = ["".join("ab"[(i.bit_count() + flip) % 2] for i in range(size)) for size in (512, 1024, 2048) for flip in (0, 1)]
+    texts = [" ".join(words), *words, words[3] + " again", *reversed(words)]
+    for _ in range(2):
+        assert [x.tolist() for x in ranked.encode(texts)] == [reference.encode_ordinary(t) for t in texts]
+
+
 def test_round_trip_and_offsets(docs, rows, ranked):
     got = {r.doc_id: r for r in bytebpe.decode(bytebpe.encode(docs, ranked, with_offsets=True), ranked).collect()}
     assert len(got) == len(rows)

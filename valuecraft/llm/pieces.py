@@ -23,8 +23,9 @@ OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 # Characters worked on at once; bounds the memory of one step whatever the texts' lengths.
 CHARS_AT_ONCE = 1 << 20
 
-# Pieces remembered by one worker; beyond it the memory starts anew.
+# Pieces remembered by one worker, and their characters; beyond either the memory starts anew.
 MAX_PIECES = 1 << 21
+MAX_LETTERS = 1 << 25
 
 
 @lru_cache(maxsize=1)
@@ -100,9 +101,17 @@ class PieceEncoder:
         self._index = HashIndex()
         self._ids = np.zeros(1 << 16, np.int32)
         self._ends = np.zeros(1, np.int64)
+        self._letters = np.zeros(1 << 16, np.uint32)
+        self._letter_ends = np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str], keys: np.ndarray) -> None:
         ids, lengths = self._encode(pieces)
+        letters = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        known = int(self._letter_ends[-1])
+        if known + letters.size > self._letters.size:
+            self._letters = np.append(self._letters, np.zeros(known + letters.size, np.uint32))
+        self._letters[known : known + letters.size] = letters
+        self._letter_ends = np.concatenate([self._letter_ends, known + np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))])
         ends = np.cumsum(lengths) + self._ends[-1]
         if ends[-1] > self._ids.size:
             self._ids = np.append(self._ids, np.zeros(int(ends[-1]), np.int32))
@@ -110,6 +119,26 @@ class PieceEncoder:
         self._ends = np.concatenate([self._ends, ends])
         self._index.add(keys)
 
+    def _same(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether each piece of ``codes`` is the one remembered in its row; different pieces can share a key."""
+        known = self._letter_ends[rows]
+        same = self._letter_ends[rows + 1] - known == lengths
+        at = np.arange(codes.size) + np.repeat(np.where(same, known - starts, 0), lengths)
+        return same & np.logical_and.reduceat(self._letters[np.minimum(at, self._letters.size - 1)] == codes, starts)
+
+    def _other_row(self, piece: str, key: int) -> int:
+        """Row of a piece whose key belongs to another one: it is kept under the next free key of a sequence."""
+        codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+        start, length = np.zeros(1, np.int64), np.array([codes.size])
+        while True:
+            key = (key * 0x9E3779B97F4A7C15 + 1) % (1 << 64)
+            place = np.array([key], np.uint64)
+            if self._index.find(place)[0] < 0:
+                self._learn([piece], place)
+            row = self._index.find(place)
+            if self._same(codes, start, length, row)[0]:
+                return int(row[0])
+
     def _part(self, text: str, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of ``text``; per piece its first character and its number of ids."""
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -124,13 +153,15 @@ class PieceEncoder:
         missing = np.flatnonzero(rows < 0)
         if missing.size:
             new, where = np.unique(keys[missing], return_index=True)
-            if self._index.size + new.size > MAX_PIECES:
+            if self._index.size + new.size > MAX_PIECES or self._letter_ends[-1] > MAX_LETTERS:
                 self._forget()
                 new, where = np.unique(keys, return_index=True)
                 missing = np.arange(keys.size)
             at = missing[where]
             self._learn([text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())], new)
             rows = self._index.find(keys)
+        for i in np.flatnonzero(~self._same(codes, starts, ends - starts, rows)).tolist():
+            rows[i] = self._other_row(text[starts[i] : ends[i]], int(keys[i]))
         lengths = self._ends[rows + 1] - self._ends[rows]
         out_ends = np.cumsum(lengths)
         take = np.arange(int(out_ends[-1])) + np.repeat(self._ends[rows] - out_ends + lengths, lengths)
