@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from valuecraft.operators import boosting
 from valuecraft.operators.boosting import SoftmaxTrees
 
 
@@ -43,3 +44,40 @@ def test_first_round_steps_towards_the_class_shares(spark):
     expected = [0.3 * 2 / 3 * (share - 1 / 3) / (2 / 9) for share in (0.6, 0.3, 0.1)]
     assert [row["score_0"], row["score_1"], row["score_2"]] == pytest.approx(expected)
     assert row["prediction"] == 0
+
+
+def plain_scores(x: np.ndarray, y: np.ndarray, rounds: int, depth: int) -> np.ndarray:
+    """The same model, grown node by node over all rows and all cuts."""
+    scores = np.zeros((len(x), 3))
+
+    def quality(g, h):
+        return g.sum() ** 2 / (h.sum() + 1e-9)
+
+    def steps(g, h, rows, left):
+        cuts = [(quality(g[r], h[r]) + quality(g[s], h[s]) - quality(g[rows], h[rows]), -f, -v, r, s)
+                for f in range(x.shape[1]) for v in np.unique(x[:, f])[:-1]
+                for r, s in [(rows & (x[:, f] <= v), rows & (x[:, f] > v))]] if left else []
+        best = max(cuts, key=lambda c: (round(c[0], 9), c[1], c[2]), default=None)
+        if best is None or best[0] <= 1e-9:
+            return np.where(rows, np.clip(g[rows].sum() / (h[rows].sum() + 1e-9), -4, 4), 0)
+        return steps(g, h, best[3], left - 1) + steps(g, h, best[4], left - 1)
+
+    for _ in range(rounds):
+        p = np.exp(scores) / np.exp(scores).sum(1, keepdims=True)
+        every = np.ones(len(x), bool)
+        scores = scores + np.column_stack([0.1 * 2 / 3 * steps((y == c) - p[:, c], p[:, c] * (1 - p[:, c]), every, depth) for c in range(3)])
+    return scores
+
+
+@pytest.mark.parametrize("few_tasks", [0, 16])
+def test_trees_equal_a_plain_version(spark, monkeypatch, few_tasks):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "FEW_TASKS", few_tasks)
+    rng = np.random.default_rng(11)
+    x = np.column_stack([rng.integers(0, 9, 400), rng.integers(0, 5, 400) / 7, np.full(400, 2.0)])  # made-up points, many of them alike
+    y = np.clip((x[:, 0] + 7 * x[:, 1] + rng.normal(0, 2, 400)) // 5, 0, 2)
+    rows = spark.createDataFrame([(*map(float, r), float(c)) for r, c in zip(x, y)], "a double, b double, c double, label double").repartition(3)
+    got = SoftmaxTrees(["a", "b", "c"], max_depth=3, rounds=5).fit(rows).transform(rows).toPandas()
+    want = {tuple(r): s for r, s in zip(x.tolist(), plain_scores(x, y, 5, 3))}
+    for r in got.itertuples():
+        assert [r.score_0, r.score_1, r.score_2] == pytest.approx(list(want[r.a, r.b, r.c]), abs=1e-7)

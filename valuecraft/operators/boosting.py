@@ -1,100 +1,225 @@
 """Gradient-boosted trees with one softmax objective over all classes.
 
-Every round fits one regression tree per class to the Newton step of the
-log-loss (Friedman, Hastie and Tibshirani, "Additive logistic regression",
-2000): the target is (y - p) / (p (1 - p)) with weight p (1 - p), where p is the
-softmax of the running scores. A leaf's weighted mean is then the step itself,
-so the trees are plain MLlib trees and the fitted model is saved, loaded and
-applied like any other.
+Features are binned once, and rows that fall into the same bins are summed up
+into one cell with a count per class, which loses nothing: such rows take the
+same way through every tree. Each level of a round's trees then costs one
+aggregation over the cells, for all classes together. Leaves hold the Newton step
+of the log-loss (Friedman, Hastie and Tibshirani, "Additive logistic
+regression", 2000).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark import SparkContext, StorageLevel
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel, keyword_only
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuecraft.sources.sinks import checkpointed
 
-# Targets are limited to this size, as the paper advises for rows whose p is close to 0 or 1.
+MAX_BINS = 256
+
+# Error of the quantiles that bins are cut at, as a share of the rows.
+QUANTILE_ERROR = 0.001
+
+# Steps are limited to this size, as the paper advises for leaves whose p is close to 0 or 1.
 LARGEST_STEP = 4.0
-LEAST_WEIGHT = 1e-6
+LEAST_WEIGHT = 1e-9
+
+# Cells that one task sums up, and tasks whose sums are added without another shuffle.
+CELLS_PER_TASK = 250_000
+FEW_TASKS = 16
 
 # After so many rounds the running scores are written to the checkpoint folder.
-ROUNDS_PER_CHECKPOINT = 5
+ROUNDS_PER_CHECKPOINT = 25
 
+# A cut that sends all rows to the left, for a node that no split improves.
+NO_CUT = sys.float_info.max
 
-def sum_of_trees(trees: Sequence[DecisionTreeRegressionModel], weight: float, output_col: str) -> GBTRegressionModel:
-    """One MLlib model whose prediction is ``weight`` times the sum of the trees'."""
-    gateway = SparkContext._active_spark_context._gateway
-    members = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for i, tree in enumerate(trees):
-        members[i], weights[i] = tree._java_obj, weight
-    model = GBTRegressionModel(gateway.jvm.org.apache.spark.ml.regression.GBTRegressionModel(f"trees_{output_col}", members, weights))
-    return model.setFeaturesCol("features").setPredictionCol(output_col)
 
+def leaf_scores(x: np.ndarray, features: np.ndarray, cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sum over complete trees of the leaf value of each row of ``x``, per class.
+
+    ``features`` and ``cuts`` are (trees, classes, inner nodes), ``values`` (trees, classes, leaves);
+    node ``i`` sends rows up to its cut to node ``2 i + 1``, others to ``2 i + 2``.
+    """
+    total = np.zeros((len(x), features.shape[1] if features.ndim == 3 else 0))
+    rows = np.arange(len(x))
+    for tree in range(len(features)):
+        for c in range(total.shape[1]):
+            node = np.zeros(len(x), np.int64)
+            while node.size and node[0] < features.shape[2]:  # all rows are on one level
+                node = 2 * node + 1 + (x[rows, features[tree, c, node]] > cuts[tree, c, node])
+            total[:, c] += values[tree, c, node - features.shape[2]]
+    return total
 
-class SoftmaxTrees(Estimator):
-    """Boosted trees for the classes 0 to ``classes - 1`` in column ``label``.
 
-    The fitted pipeline adds ``score_<class>`` and ``prediction``, the class
-    with the largest score (the smallest such class on ties).
+class SoftmaxTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees; adds ``score_<class>`` and ``prediction``, the class with the largest score (the smallest such class on ties).
+
+    A missing feature counts as no larger than any cut.
     """
 
-    def __init__(self, input_cols: Sequence[str], classes: int = 3, max_depth: int = 3, step: float = 0.1, rounds: int = 100, seed: int = 1):
+    inputCols = Param(Params._dummy(), "inputCols", "feature columns", TypeConverters.toListString)
+    shape = Param(Params._dummy(), "shape", "rounds, classes and depth", TypeConverters.toListInt)
+    features = Param(Params._dummy(), "features", "feature of every inner node", TypeConverters.toListInt)
+    cuts = Param(Params._dummy(), "cuts", "cut of every inner node", TypeConverters.toListFloat)
+    values = Param(Params._dummy(), "values", "value of every leaf", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, shape=None, features=None, cuts=None, values=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rounds, classes, depth = self.getOrDefault(self.shape)
+        inner = (rounds, classes, 2**depth - 1)
+        features, cuts = np.array(self.getOrDefault(self.features), int).reshape(inner), np.array(self.getOrDefault(self.cuts)).reshape(inner)
+        values = np.array(self.getOrDefault(self.values)).reshape(rounds, classes, 2**depth)
+
+        @F.pandas_udf("array<double>")
+        def scores(*columns: pd.Series) -> pd.Series:
+            x = np.column_stack([c.to_numpy(float, na_value=np.nan) for c in columns])
+            return pd.Series(list(leaf_scores(x, features, cuts, values)))
+
+        names = [f"score_{c}" for c in range(classes)]
+        scored = dataset.withColumn("score_0", scores(*(F.col(c).cast("double") for c in self.getOrDefault(self.inputCols))))
+        scored = scored.withColumns({n: F.get("score_0", F.lit(c)) for c, n in reversed([*enumerate(names)])})
+        return scored.withColumn("prediction", (F.array_position(F.array(*names), F.greatest(*names)) - 1).cast("double"))
+
+
+def bin_cuts(rows: DataFrame, columns: Sequence[str], bins: int = MAX_BINS) -> list[np.ndarray]:
+    """Increasing cuts of every column into at most ``bins`` parts with about equally many rows."""
+    shares = [i / bins for i in range(1, bins)]
+    found = rows.approxQuantile(list(columns), [0.0, *shares, 1.0], QUANTILE_ERROR)
+    return [np.unique(q)[:-1] for q in found]
+
+
+def binned_cells(rows: DataFrame, columns: Sequence[str], cuts: list[np.ndarray], classes: int) -> DataFrame:
+    """``cell``, the bin of each feature as one byte, with ``n_<class>`` rows of each class."""
+
+    @F.pandas_udf("binary")
+    def cell(*values: pd.Series) -> pd.Series:
+        bins = np.column_stack([np.searchsorted(c, v.to_numpy(float)) for c, v in zip(cuts, values)]).astype(np.uint8)
+        return pd.Series([b.tobytes() for b in bins])
+
+    binned = rows.select(cell(*(F.col(c).cast("double") for c in columns)).alias("cell"), "label")
+    return binned.groupBy("cell").agg(*(F.count_if(F.col("label") == c).cast("double").alias(f"n_{c}") for c in range(classes)))
+
+
+class SoftmaxTrees(Estimator):
+    """Boosted trees for the classes 0 to ``classes - 1`` in column ``label``."""
+
+    def __init__(self, input_cols: Sequence[str], classes: int = 3, max_depth: int = 3, step: float = 0.1, rounds: int = 100):
         super().__init__()
         self.input_cols, self.classes = list(input_cols), classes
-        self.max_depth, self.step, self.rounds, self.seed = max_depth, step, rounds, seed
-
-    def _targets(self, scored: DataFrame) -> DataFrame:
-        """Target and weight of every class's next tree, from the scores so far."""
-        top = F.greatest(*(F.col(f"score_{c}") for c in range(self.classes)))
-        powers = [F.exp(F.col(f"score_{c}") - top) for c in range(self.classes)]
-        columns = {}
-        for c, power in enumerate(powers):
-            p = power / sum(powers[1:], powers[0])
-            weight = F.greatest(p * (1 - p), F.lit(LEAST_WEIGHT))
-            target = ((F.col("label") == c).cast("double") - p) / weight
-            columns |= {f"target_{c}": F.greatest(F.lit(-LARGEST_STEP), F.least(F.lit(LARGEST_STEP), target)), f"weight_{c}": weight}
-        return scored.withColumns(columns)
+        self.max_depth, self.step, self.rounds = max_depth, step, rounds
+
+    def _sums(self, cells: DataFrame, tasks: int, trees: tuple, level: int, n_bins: int) -> np.ndarray:
+        """Sums of gradient and weight per class, node of ``level``, feature and bin, after the whole ``trees`` and the last, unfinished one."""
+        classes, d, nodes = self.classes, len(self.input_cols), 2**level
+        (features, cuts, values), (grown_features, grown_cuts) = trees
+        shape = (2, classes, nodes, d, n_bins)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape).reshape(2, classes, -1)
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                x = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, d)
+                n, scores = (np.column_stack([batch.column(i) for i in range(at, at + classes)]) for at in (1, 1 + classes))
+                scores = scores + leaf_scores(x, features, cuts, values)
+                p = np.exp(scores - scores.max(1, keepdims=True))
+                p /= p.sum(1, keepdims=True)
+                rows = n.sum(1, keepdims=True)
+                gradient, weight = n - rows * p, rows * p * (1 - p)
+                row = np.arange(len(x))
+                for c in range(classes):
+                    node = np.zeros(len(x), np.int64)
+                    for _ in range(level):
+                        node = 2 * node + 1 + (x[row, grown_features[c, node]] > grown_cuts[c, node])
+                    slots = (((node - nodes + 1) * d)[:, None] + np.arange(d)) * n_bins + x
+                    for k, amount in enumerate((gradient, weight)):
+                        total[k, c] += np.bincount(slots.ravel(), np.repeat(amount[:, c], d), total.shape[2])
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total.ravel()[used])], ["slot", "value"])
+
+        parts = cells.mapInArrow(run, "slot long, value double")
+        if tasks > FEW_TASKS:
+            parts = parts.groupBy("slot").agg(F.sum("value").alias("value"))
+        parts = parts.toArrow()
+        return np.bincount(parts["slot"].to_numpy(), parts["value"].to_numpy(), int(np.prod(shape))).reshape(shape)
+
+    def _grow(self, cells: DataFrame, tasks: int, whole: tuple, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next tree of every class, with cuts as bin numbers."""
+        n_bins, inner = int(widths.max()) + 1, 2**self.max_depth - 1
+        features, cuts = np.zeros((self.classes, inner), int), np.full((self.classes, inner), NO_CUT)
+        for level in range(self.max_depth):
+            left = self._sums(cells, tasks, (whole, (features, cuts)), level, n_bins).cumsum(-1)
+            every = left[..., -1:]
+            quality = lambda s: s[0] ** 2 / (s[1] + LEAST_WEIGHT)
+            gain = quality(left) + quality(every - left) - quality(every)
+            gain[..., np.arange(n_bins) >= widths[:, None]] = 0.0  # beyond the last cut
+            gain = gain.reshape(self.classes, 2**level, -1)
+            best = gain.argmax(-1)
+            feature, cut = np.divmod(best, n_bins)
+            split = np.take_along_axis(gain, best[..., None], -1)[..., 0] > 1e-9
+            at = slice(2**level - 1, 2 ** (level + 1) - 1)
+            features[:, at], cuts[:, at] = np.where(split, feature, 0), np.where(split, cut, NO_CUT)
+        c, node = np.ogrid[: self.classes, : 2 ** (self.max_depth - 1)]
+        lower = np.where(split, left[:, c, node, feature, cut], every[:, :, :, 0, 0])
+        sums = np.stack([lower, every[:, :, :, 0, 0] - lower], -1).reshape(2, self.classes, -1)
+        steps = np.clip(sums[0] / (sums[1] + LEAST_WEIGHT), -LARGEST_STEP, LARGEST_STEP)
+        return features, cuts, steps * self.step * (self.classes - 1) / self.classes
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        assembler = VectorAssembler(inputCols=self.input_cols, outputCol="features")
-        names = [f"score_{c}" for c in range(self.classes)]
-        rate = self.step * (self.classes - 1) / self.classes
-        scored = checkpointed(assembler.transform(dataset).select("features", "label", *(F.lit(0.0).alias(n) for n in names)))
-        trees: list[list[DecisionTreeRegressionModel]] = []
-        cached: list[DataFrame] = []
-
-        def fit_class(c: int, rows: DataFrame) -> DecisionTreeRegressionModel:
-            tree = DecisionTreeRegressor(maxDepth=self.max_depth, labelCol=f"target_{c}", weightCol=f"weight_{c}", predictionCol=f"step_{c}", seed=self.seed)
-            return tree.fit(rows)
-
-        with ThreadPoolExecutor(self.classes) as pool:
-            for done in range(1, self.rounds + 1):
-                rows = self._targets(scored).persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(rows)
-                trees.append(list(pool.map(lambda c: fit_class(c, rows), range(self.classes))))
-                if done == self.rounds:
-                    break
-                for tree in trees[-1]:
-                    rows = tree.transform(rows)
-                scored = rows.select("features", "label", *((F.col(n) + rate * F.col(f"step_{c}")).alias(n) for c, n in enumerate(names)))
-                if done % ROUNDS_PER_CHECKPOINT == 0:
-                    scored = checkpointed(scored)
-                    while cached:
-                        cached.pop().unpersist()
-        while cached:
-            cached.pop().unpersist()
-
-        sums = [sum_of_trees([r[c] for r in trees], rate, n) for c, n in enumerate(names)]
-        scores = ", ".join(names)
-        largest = SQLTransformer(statement=f"SELECT *, CAST(array_position(array({scores}), greatest({scores})) - 1 AS DOUBLE) AS prediction FROM __THIS__")
-        return PipelineModel([assembler, *sums, largest])
+        rows = dataset.select(*self.input_cols, "label")
+        cuts = bin_cuts(rows, self.input_cols)
+        widths = np.array([len(c) for c in cuts])
+        names = [f"n_{c}" for c in range(self.classes)]
+        scores = [f"score_{c}" for c in range(self.classes)]
+        cells = checkpointed(binned_cells(rows, self.input_cols, cuts, self.classes).select("cell", *names, *(F.lit(0.0).alias(s) for s in scores)))
+        tasks = -(-cells.count() // CELLS_PER_TASK)
+        cells = cells.coalesce(max(tasks, 1)).persist(StorageLevel.MEMORY_AND_DISK)
+
+        trees: list[tuple[np.ndarray, ...]] = []
+        none = (np.zeros((0, self.classes, 1), int), np.zeros((0, self.classes, 1)), np.zeros((0, self.classes, 2)))
+        for done in range(self.rounds):
+            recent = trees[done - done % ROUNDS_PER_CHECKPOINT :]
+            if done and not recent:
+                cells = self._advance(cells, trees[-ROUNDS_PER_CHECKPOINT:], names, scores)
+            whole = tuple(map(np.stack, zip(*recent))) if recent else none
+            trees.append(self._grow(cells, tasks, whole, widths))
+        cells.unpersist()
+
+        features, bins, values = map(np.stack, zip(*trees))
+        lines = np.full((len(cuts), max(int(widths.max()), 1)), NO_CUT)
+        for i, c in enumerate(cuts):
+            lines[i, : len(c)] = c
+        real = np.where(bins == NO_CUT, NO_CUT, lines[features, np.minimum(bins, lines.shape[1] - 1).astype(int)])
+        model = SoftmaxTreesModel(
+            inputCols=self.input_cols, shape=[self.rounds, self.classes, self.max_depth], features=features.ravel().tolist(), cuts=real.ravel().tolist(), values=values.ravel().tolist()
+        )
+        return PipelineModel([model])
+
+    def _advance(self, cells: DataFrame, trees: list[tuple[np.ndarray, ...]], names: list[str], scores: list[str]) -> DataFrame:
+        """The cells with the trees' values added to their scores, written to the checkpoint folder."""
+        features, cuts, values = map(np.stack, zip(*trees))
+        d = len(self.input_cols)
+
+        @F.pandas_udf("array<double>")
+        def added(cell: pd.Series) -> pd.Series:
+            return pd.Series(list(leaf_scores(np.frombuffer(b"".join(cell), np.uint8).reshape(-1, d), features, cuts, values)))
+
+        moved = cells.withColumn("added", added("cell")).select("cell", *names, *((F.col(s) + F.get("added", F.lit(c))).alias(s) for c, s in enumerate(scores)))
+        written = checkpointed(moved).persist(StorageLevel.MEMORY_AND_DISK)
+        cells.unpersist()
+        return written

@@ -201,9 +201,9 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
-def gbt_pipeline(max_depth: int = 3, step: float = 0.1, rounds: int = 100, seed: int = 1) -> SoftmaxTrees:
+def gbt_pipeline(max_depth: int = 3, step: float = 0.1, rounds: int = 100) -> SoftmaxTrees:
     """Boosted trees on the log-loss of all three classes together."""
-    return SoftmaxTrees(FEATURES, classes=3, max_depth=max_depth, step=step, rounds=rounds, seed=seed)
+    return SoftmaxTrees(FEATURES, classes=3, max_depth=max_depth, step=step, rounds=rounds)
 
 
 def pooled_variance(train: DataFrame) -> float:
