@@ -101,3 +101,15 @@ def test_linear_model_fits_the_class_id(separable):
     pred = modeling.fit_and_predict("linear", separable)
     r2 = {r["split"]: r["r_squared"] for r in E.r_squared_by_split(pred).collect()}
     assert 0.0 <= r2["train"] <= 1.0 and r2["train"] > 0.5
+
+
+def test_comparison_scores_every_model_on_both_splits(spark, separable, monkeypatch):
+    few_rounds = modeling.gbt_pipeline(rounds=3)
+    monkeypatch.setattr(modeling, "gbt_pipeline", lambda *_: few_rounds)
+    half = F.when(F.col("order_id") % 2 == 0, "train").otherwise("test")
+    monkeypatch.setattr(modeling, "split_table", lambda *_: separable.withColumn("split", half))
+    got = {(r["model"], r["split"]): (r["metric"], r["score"]) for r in modeling.compare_models(spark, "").collect()}
+    assert got.keys() == {(m, s) for m in modeling.MODEL_NAMES for s in ("train", "test")}
+    for (model, _), (metric, score) in got.items():
+        assert metric == ("r_squared" if model == "linear" else "accuracy") and score <= 1
+    assert got["decision_tree", "train"][1] == 1 and got["random_forest", "train"][1] > 0.9

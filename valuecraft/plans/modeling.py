@@ -4,8 +4,11 @@ The models are MLlib estimators on the eight unscaled features of the
 labelled accounts. Where MLlib's algorithm differs from the usual
 single-machine library, the estimator below is the nearest MLlib form:
 
-* softmax boosted trees -> Newton steps fitted with MLlib's regression trees
-  (:mod:`valuecraft.operators.boosting`; MLlib's own GBT is binary only);
+* softmax boosted trees -> :mod:`valuecraft.operators.boosting` (MLlib's own
+  GBT is binary only);
+* trees without a limit on depth or cuts, and forests of them ->
+  :mod:`valuecraft.operators.trees` (MLlib stops at depth 30 and at a fixed
+  number of bins);
 * logistic regression with C = 1 -> ``regParam = 1 / (C n)``, no feature
   standardization, so the objective is the same penalized log-loss;
 * linear SVM with C = 1 -> ``LinearSVC`` (hinge loss) per class with
@@ -13,8 +16,7 @@ single-machine library, the estimator below is the nearest MLlib form:
 * RBF-kernel SVM -> random Fourier features (Rahimi and Recht, 2007) with
   γ = 1 / (8 x pooled variance of the train features), then the linear SVM;
 * one-hidden-layer network -> ``MultilayerPerceptronClassifier`` (sigmoid
-  hidden units, softmax output, L-BFGS) on unscaled inputs;
-* an unlimited-depth tree -> depth 30 (MLlib's limit) with fine binning.
+  hidden units, softmax output, L-BFGS) on unscaled inputs.
 
 Train and test follow a hash of the key, so the split does not depend on
 partitioning or on the rows around an account.
@@ -30,12 +32,10 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     OneVsRest,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -48,6 +48,7 @@ from valuecraft.functions.columns import hash_fraction_bucket, segment_code
 from valuecraft.operators import evaluation as E
 from valuecraft.operators.boosting import SoftmaxTrees
 from valuecraft.operators.knn import knn_vote
+from valuecraft.operators.trees import predict_by_trees
 from valuecraft.plans.labels import label_table
 from valuecraft.plans.segments import region_lines
 from valuecraft.sources.sinks import checkpointed, publish, published, source_name, write_and_read
@@ -76,6 +77,9 @@ MODEL_NAMES = (
 )
 FOLDS = 5
 
+# How the tree models differ: a forest's trees have samples of their own and try the square root of eight features.
+TREES = {"decision_tree": {}, "random_forest": {"trees": 100, "tries": 2, "bootstrap": True}}
+
 
 # ---------------------------------------------------------------------------
 # Training table and split
@@ -225,9 +229,6 @@ def build_estimator(name: str, train: DataFrame, n_train: int):
         return Pipeline(stages=[_assembler(), lr])
     if name == "linear":
         return Pipeline(stages=[_assembler(), LinearRegression(regParam=0.0, solver="auto")])
-    if name == "decision_tree":
-        tree = DecisionTreeClassifier(impurity="gini", maxDepth=30, maxBins=256, minInstancesPerNode=1, seed=1)
-        return Pipeline(stages=[_assembler(), tree])
     if name == "linear_svm":
         svm = LinearSVC(regParam=reg, fitIntercept=True, standardization=False, maxIter=100)
         return Pipeline(stages=[_assembler(), OneVsRest(classifier=svm, parallelism=3)])
@@ -239,11 +240,6 @@ def build_estimator(name: str, train: DataFrame, n_train: int):
     if name == "mlp":
         mlp = MultilayerPerceptronClassifier(layers=[len(FEATURES), 100, 3], maxIter=200, seed=1)
         return Pipeline(stages=[_assembler(), mlp])
-    if name == "random_forest":
-        rf = RandomForestClassifier(
-            numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=30, maxBins=256, bootstrap=True, seed=1
-        )
-        return Pipeline(stages=[_assembler(), rf])
     raise ValueError(f"unknown model {name}")
 
 
@@ -258,6 +254,8 @@ def fit_and_predict(name: str, data: DataFrame) -> DataFrame:
         pred = knn_vote(train, data.filter(F.col("split") == "test"), FEATURES, k=5)
         train_pred = knn_vote(train, train, FEATURES, k=5)
         return data.join(pred.unionByName(train_pred), "order_id", "inner")
+    if name in TREES:
+        return predict_by_trees(train, data, FEATURES, **TREES[name]).withColumn("label", F.col("label").cast("double"))
     n_train = train.count()
     model = build_estimator(name, train, n_train).fit(_prepared(train))
     out = model.transform(_prepared(data))
@@ -296,7 +294,7 @@ def fit_linear(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION)
 
 
 def fit_decision_tree(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:
-    """One Gini tree: train and test accuracy."""
+    """One Gini tree, grown to pure leaves: train and test accuracy."""
     return _model_report(spark, base_dir, region, "decision_tree")
 
 
@@ -316,7 +314,7 @@ def fit_mlp(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) ->
 
 
 def fit_random_forest(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:
-    """Random forest of 100 trees: train and test accuracy."""
+    """Random forest of 100 such trees: train and test accuracy."""
     return _model_report(spark, base_dir, region, "random_forest")
 
 
