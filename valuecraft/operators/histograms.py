@@ -6,8 +6,10 @@ sorting the data or fetching values: per group, the driver keeps disjoint
 buckets in ascending order, each with its smallest and largest value, its
 weight and its exact sum. A question is settled once no bucket lies across it.
 Until then, one aggregation over the value table splits the buckets in
-question, of all groups and questions at once, into ``PARTS`` equal widths and
-at the points asked for.
+question, of all groups and questions at once: a bucket with more than ``PARTS``
+values into as many equal widths and at the points asked for, a smaller one,
+together with its neighbours up to that number, into its single values. So a
+point that moves a little, as the borders of clusters do, asks for nothing more.
 
 A question is a generator: it yields the buckets it needs split and returns
 its answer. What reaches the driver depends on the questions, not on the data.
@@ -18,19 +20,19 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Callable, Generator, Iterable, Sequence
 from decimal import Context, Decimal
-from functools import reduce
 from itertools import accumulate, batched
-from operator import and_
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Parts of equal width that a bucket is split into.
-PARTS = 4096
+# Most parts that a bucket is split into.
+PARTS = 8192
 # Most buckets split by one aggregation, which bounds the table broadcast for it and the rows it returns.
-SPLITS_PER_PASS = 256
+SPLITS_PER_PASS = 128
 _EXACT = Context(prec=76)
 
 Splits = dict[float, set[float]]  # lowest value of a bucket -> points to split it at
@@ -59,14 +61,23 @@ class Histogram:
         self._weights = list(accumulate((b.weight for b in self.buckets), initial=0))
         self._totals = list(accumulate((b.total for b in self.buckets), _EXACT.add, initial=Decimal(0)))
 
-    def replace(self, parts: dict[float, list[Bucket]]) -> None:
-        """Put parts in the place of buckets, which are named by their lowest value."""
-        kept = [b for b in self.buckets if b.lo not in parts]
-        self._index(kept + [b for new in parts.values() for b in new])
-
-    def end(self, lo: float) -> float:
-        """Largest value of the bucket that starts at ``lo``."""
-        return self.buckets[bisect_right(self._lows, lo) - 1].hi
+    def replace(self, ranges: list[tuple[float, float]], parts: list[Bucket]) -> None:
+        """Put parts in the place of the buckets within the ranges, which are in ascending order."""
+        starts = [lo for lo, _ in ranges]
+        inside = lambda b: (i := bisect_right(starts, b.lo)) and b.lo <= ranges[i - 1][1]
+        self._index([b for b in self.buckets if not inside(b)] + parts)
+
+    def around(self, lo: float) -> tuple[int, int]:
+        """The bucket that starts at ``lo``, as a range of buckets, with its neighbours on both sides as long as they hold ``PARTS`` values together."""
+        first = bisect_right(self._lows, lo) - 1
+        end, grown = first + 1, True
+        while grown:
+            grown = False
+            if first and self._distinct[end] - self._distinct[first - 1] <= PARTS:
+                first, grown = first - 1, True
+            if end < len(self.buckets) and self._distinct[end + 1] - self._distinct[first] <= PARTS:
+                end, grown = end + 1, True
+        return first, end
 
     def at_ranks(self, ranks: Sequence[int], distinct: bool = False) -> Question:
         """Value at each 0-based rank, counting every value once if ``distinct``, else by its weight."""
@@ -117,21 +128,48 @@ def _bucket(row) -> Bucket:
     return Bucket(*(row[c] for c in Bucket._fields))
 
 
-def _split(values: DataFrame, group_cols: Sequence[str], wanted: Iterable[tuple]) -> list:
-    """Parts of the buckets ``(group, lo, hi, points)``, as rows with the number ``at`` of their bucket."""
+def _numbered(values: DataFrame, group_cols: Sequence[str], groups: Sequence[tuple]) -> DataFrame:
+    """``values`` with the number of their group as ``group_number``."""
+    if not group_cols:
+        return values.withColumn("group_number", F.lit(0))
     names = [f"group_{i}" for i in range(len(group_cols))]
-    schema = T.StructType(
-        [T.StructField(n, values.schema[c].dataType) for n, c in zip(names, group_cols)]
-        + [T.StructField("at", T.IntegerType()), T.StructField("from", T.DoubleType()), T.StructField("to", T.DoubleType())]
-        + [T.StructField("points", T.ArrayType(T.DoubleType()))]
-    )
-    rows = [(*g, i, lo, hi, sorted(points)) for i, (g, lo, hi, points) in enumerate(wanted)]
-    buckets = F.broadcast(values.sparkSession.createDataFrame(rows, schema))
+    schema = T.StructType([T.StructField(n, values.schema[c].dataType) for n, c in zip(names, group_cols)] + [T.StructField("group_number", T.IntegerType())])
+    table = values.sparkSession.createDataFrame([(*g, i) for i, g in enumerate(groups)], schema)
+    same = [values[c].eqNullSafe(F.col(n)) for n, c in zip(names, group_cols)]
+    return values.join(F.broadcast(table), same).drop(*names)
+
+
+def _range_number(ranges: dict[int, list[tuple[int, float, float]]]) -> Column:
+    """Number of the range that a value lies in, -1 if in none. ``ranges`` has ``(number, lowest, highest)`` in ascending order per group."""
+    tables = {g: tuple(map(np.array, zip(*some))) for g, some in ranges.items()}
+
+    @F.pandas_udf("int")
+    def find(group: pd.Series, x: pd.Series) -> pd.Series:
+        group, x = group.to_numpy(), x.to_numpy()
+        found = np.full(x.size, -1, np.int32)
+        for g in np.unique(group):
+            if g in tables:
+                numbers, lows, highs = tables[g]
+                mine = np.flatnonzero(group == g)
+                at = np.searchsorted(lows, x[mine], side="right") - 1
+                found[mine] = np.where((at >= 0) & (x[mine] <= highs[at]), numbers[at], -1)
+        return pd.Series(found)
+
+    return find("group_number", "x")
+
+
+def _split(values: DataFrame, wanted: Sequence[tuple[int, float, float, bool, set[float]]]) -> list:
+    """Parts of the ranges ``(group number, lo, hi, whether to take single values, points)``, as rows with the number ``at`` of their range."""
+    ranges: dict[int, list[tuple[int, float, float]]] = {}
+    for at, (g, lo, hi, *_) in enumerate(wanted):
+        ranges.setdefault(g, []).append((at, lo, hi))
+    rows = [(at, lo, hi, single, sorted(points)) for at, (_, lo, hi, single, points) in enumerate(wanted)]
+    table = values.sparkSession.createDataFrame(rows, "at int, from double, to double, single boolean, points array<double>")
     x = F.col("x")
-    same_group = [values[c] == F.col(n) for n, c in zip(names, group_cols)]
-    part = F.least(F.floor((x - F.col("from")) / ((F.col("to") - F.col("from")) / PARTS)), F.lit(PARTS - 1))
-    side = F.size(F.filter("points", lambda p: p < x))
-    inside = values.join(buckets, reduce(and_, [*same_group, x.between(F.col("from"), F.col("to"))]))
+    inside = values.withColumn("at", _range_number(ranges)).where("at >= 0").join(F.broadcast(table), "at")
+    width = F.least(F.floor((x - F.col("from")) / ((F.col("to") - F.col("from")) / PARTS)), F.lit(PARTS - 1))
+    part = F.when(F.col("single"), x).otherwise(width.cast("double"))
+    side = F.when(F.col("single"), 0).otherwise(F.size(F.filter("points", lambda p: p < x)))
     return inside.groupBy("at", part.alias("part"), side.alias("side")).agg(*_totals(values)).collect()
 
 
@@ -144,6 +182,8 @@ def answers(values: DataFrame, group_cols: Sequence[str], ask: Callable[[Histogr
     """
     summary = values.groupBy(*group_cols).agg(*_totals(values)).where("distinct > 0").collect()
     groups = {tuple(r[c] for c in group_cols): (Histogram(_bucket(r)), {}) for r in summary}
+    numbers = {g: i for i, g in enumerate(groups)}
+    numbered = _numbered(values, group_cols, list(groups))
     open_ = [(g, key, question) for g, (histogram, _) in groups.items() for key, question in ask(histogram).items()]
     while open_:
         waiting, splits = [], {}
@@ -156,12 +196,24 @@ def answers(values: DataFrame, group_cols: Sequence[str], ask: Callable[[Histogr
             waiting.append((g, key, question))
             for lo, points in wanted.items():
                 splits.setdefault((g, lo), set()).update(points)
-        parts: dict[tuple, dict[float, list[Bucket]]] = {}
-        for some in batched(splits.items(), SPLITS_PER_PASS):
-            for r in _split(values, group_cols, [(g, lo, groups[g][0].end(lo), points) for (g, lo), points in some]):
-                g, lo = some[r["at"]][0]
-                parts.setdefault(g, {}).setdefault(lo, []).append(_bucket(r))
+        wanted: dict[tuple, tuple] = {}
+        for (g, lo), points in sorted(splits.items(), key=lambda s: (numbers[s[0][0]], s[0][1])):
+            histogram = groups[g][0]
+            first, end = histogram.around(lo)
+            bucket = histogram.buckets[first]
+            single = end > first + 1 or bucket.distinct <= PARTS
+            hi = histogram.buckets[end - 1].hi
+            if wanted and (last := next(reversed(wanted)))[0] == g and wanted[last][0] >= bucket.lo:  # reaches into the range before
+                wanted[last] = (max(hi, wanted[last][0]), True, set())
+            else:
+                wanted[g, bucket.lo] = (hi, single, points)
+        parts: dict[tuple, tuple[list, list]] = {}
+        for some in batched(wanted.items(), SPLITS_PER_PASS):
+            for (g, lo), (hi, *_) in some:
+                parts.setdefault(g, ([], []))[0].append((lo, hi))
+            for r in _split(numbered, [(numbers[g], lo, *rest) for (g, lo), rest in some]):
+                parts[some[r["at"]][0][0]][1].append(_bucket(r))
         for g, new in parts.items():
-            groups[g][0].replace(new)
+            groups[g][0].replace(*new)
         open_ = waiting
     return groups
