@@ -25,7 +25,7 @@ CHARS_AT_ONCE = 1 << 20
 
 # Pieces remembered by one worker, and their characters; beyond either the memory starts anew.
 MAX_PIECES = 1 << 21
-MAX_LETTERS = 1 << 25
+MAX_LETTERS = 1 << 22
 
 
 @lru_cache(maxsize=1)
