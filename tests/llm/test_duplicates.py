@@ -122,6 +122,19 @@ def test_near_duplicate_vectors(spark, monkeypatch):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_links_in_a_crowded_label(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "WINDOW", 16)
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    vectors = unit(2 * unit(rng.standard_normal(64)) + unit(rng.standard_normal((3000, 64))))  # all lean one way: cosines near 0.8
+    aside = rng.standard_normal((300, 64))
+    aside = unit(aside - (aside * vectors[:300]).sum(1, keepdims=True) * vectors[:300])
+    vectors = np.concatenate([vectors, 0.931 * vectors[:300] + (1 - 0.931**2) ** 0.5 * aside])
+    units = embeddings.unit_vectors(spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string"))
+    found = {r.id: r.component for r in components(embeddings.find_links(units, 0.93)).collect()}
+    assert np.mean([found.get(i, -1) == found.get(3000 + i, -2) for i in range(300)]) >= 0.98
+
+
 def test_repeated_passages_of_lines(spark):
     rng = random.Random(9)
     passage = [sentence(rng, n) for n in (20, 18, 25)]
