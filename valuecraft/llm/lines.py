@@ -12,10 +12,15 @@ NOISE_WORDS = 25
 SURE_WORDS = 50
 
 
+def _key(*cols: Column | str) -> Column:
+    """A 96-bit key, so that no two different lines or passages of a very large corpus match by chance."""
+    return F.struct(F.xxhash64(*cols).alias("long"), F.hash(*cols).alias("short"))
+
+
 def _paths(side: str) -> Column:
     """For each line on one side of a fingerprint, a hash of all lines from the fingerprint to it."""
     hashes = F.col(side)["hash"]
-    return F.transform(side, lambda x, i: F.struct(x["pos"].alias("line"), F.xxhash64("print", F.lit(side), F.slice(hashes, F.lit(1), i + 1)).alias("path")))
+    return F.transform(side, lambda x, i: F.struct(x["pos"].alias("line"), _key("print", F.lit(side), F.slice(hashes, F.lit(1), i + 1)).alias("path")))
 
 
 def fingerprints(lines: DataFrame, noise_words: int, sure_words: int) -> DataFrame:
@@ -62,7 +67,7 @@ def remove_repeats(docs: DataFrame, noise_words: int = NOISE_WORDS, sure_words:
     texts = staged(texts, "line-texts")
     split = texts.where("text IS NOT NULL").select("row", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     words = split.select("row", "pos", F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")).alias("line")).where("line != ''")
-    lines = words.select("row", "pos", F.xxhash64("line").alias("hash"), F.size(F.split("line", " ")).cast("long").alias("words"))
+    lines = words.select("row", "pos", _key("line").alias("hash"), F.size(F.split("line", " ")).cast("long").alias("words"))
     before = F.sum("words").over(Window.partitionBy("row").orderBy("pos")) - F.col("words")
     prints = staged(fingerprints(lines.withColumn("before", before), noise_words, sure_words), "line-fingerprints")
 
