@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +58,13 @@ def _records(spark: SparkSession, name: str, root: str | None) -> str:
 def publish(spark: SparkSession, name: str, path: str, root: str | None = None) -> None:
     """Make ``path`` the current location of ``name``, for this and later processes with the same root.
 
-    Each call adds a numbered record after the result is complete, so readers
-    never see a run that stopped halfway.
+    Each call adds a record after the result is complete, so readers never see a
+    run that stopped halfway. Records are named by time and a random part, so
+    runs that publish together do not collide; the later one counts.
     """
     folder = _records(spark, name, root)
     make_dirs(spark, folder)
-    write_text_once(spark, f"{folder}/{len(list_names(spark, folder)) + 1:09d}", path)
+    write_text_once(spark, f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex}", path)
 
 
 def published(spark: SparkSession, name: str, root: str | None = None) -> str | None:
