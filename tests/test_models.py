@@ -49,8 +49,8 @@ def brute_knn(train, test, k):
     "opts",
     [
         {},
-        {"band_rows": 10, "shard_rows": 4},
-        {"band_rows": 25, "shard_rows": 1000},
+        {"leaf_rows": 5, "query_rows": 3},
+        {"leaf_rows": 25, "query_rows": 1000},
     ],
 )
 def test_knn_vote_matches_brute_force(spark, opts):
@@ -64,18 +64,30 @@ def test_knn_vote_matches_brute_force(spark, opts):
     assert got == brute_knn(train, test, 5)
 
 
-def test_knn_looks_into_the_far_one_of_three_bands(spark):
+def test_knn_looks_into_far_leaves(spark):
     train = [(i, a, b, lab) for i, (a, b, lab) in enumerate([(0, 40, 0), (1, 40, 0), (30, 40, 0), (31, 0, 1), (60, 0, 1), (61, 0, 1)])]
     tdf = spark.createDataFrame(train, "order_id long, a int, b int, label int")
     qdf = spark.createDataFrame([(9, 0.5, 0.0)], "order_id long, a double, b double")
-    assert [r["prediction"] for r in knn_vote(tdf, qdf, ["a", "b"], k=1, band_rows=2).collect()] == [1]
+    assert [r["prediction"] for r in knn_vote(tdf, qdf, ["a", "b"], k=1, leaf_rows=2).collect()] == [1]
+
+
+@pytest.mark.parametrize("leaf_rows", [5, 40, 600])
+def test_knn_over_eight_uneven_features(spark, leaf_rows):
+    rng = np.random.default_rng(8)
+    names = [f"f{i}" for i in range(8)]
+    x = np.round(rng.lognormal(0, 2, (900, 8)) * (rng.random((900, 8)) < 0.7), 1)
+    x[:300] = x[0]  # a third of all rows are equal
+    rows = [(i, *map(float, v), int(i % 3)) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, ["order_id", *names, "label"])
+    got = {r.order_id: r.prediction for r in knn_vote(df.where("order_id < 800"), df.where("order_id >= 700"), names, k=5, leaf_rows=leaf_rows, query_rows=30).collect()}
+    assert got == brute_knn([(r[0], r[1:9], r[9]) for r in rows[:800]], [(r[0], r[1:9]) for r in rows[700:]], 5)
 
 
 def test_knn_with_fewer_train_rows_than_k(spark):
     tdf = spark.createDataFrame([(1, 0.0, 0.0, 2), (2, 1.0, 1.0, 1)], "order_id long, a double, b double, label int")
     qdf = spark.createDataFrame([(9, 0.2, 0.2)], "order_id long, a double, b double")
-    for band_rows in (1, 1000):
-        got = knn_vote(tdf, qdf, ["a", "b"], k=5, band_rows=band_rows).collect()
+    for leaf_rows in (1, 1000):
+        got = knn_vote(tdf, qdf, ["a", "b"], k=5, leaf_rows=leaf_rows).collect()
         assert [(r["order_id"], r["prediction"]) for r in got] == [(9, 1)]
 
 
