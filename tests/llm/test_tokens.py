@@ -130,12 +130,19 @@ def test_shards_hold_the_ids_in_slot_order(spark, docs, rows, ranked, reference,
     docs.write.parquet(stored)
     folder = tmp_path / "shards"
     placed = ordering.write_in_training_order(spark.read.parquet(stored), ranked, f"file://{folder}", length, per_shard).collect()
-    files = sorted(folder.glob("shard-*.bin"))
-    records = np.concatenate([np.fromfile(f, "<u2") for f in files]).reshape(-1, length)
+    shards = range(max(p.shard for p in placed) + 1)
+    files = [f for i in shards for f in folder.glob(f"shard={i}/part-*")]
+    assert len(files) == len(shards) > 3
+    records = np.concatenate([np.fromfile(f, "<u2") for f in files]).reshape(-1, length + 1)
+    assert not records[:, length].any()
     assert len(records) == max(p.slot for p in placed) + 1
-    assert all(f.stat().st_size == per_shard * length * 2 for f in files[:-1])
+    assert all(f.stat().st_size == per_shard * (length + 1) * 2 for f in files[:-1])
     got = defaultdict(list)
     for p in sorted(placed, key=lambda p: (p.doc_id, p.start)):
         assert p.shard == p.slot // per_shard and p.start == len(got[p.doc_id])
         got[p.doc_id] += records[p.slot, p.offset : p.offset + p.length].tolist()
     assert got == {doc: [*reference.encode_ordinary(text or ""), 1] for doc, text, *_ in rows}
+
+
+def test_no_documents_no_shards(no_docs, ranked, tmp_path):
+    assert ordering.write_in_training_order(no_docs, ranked, str(tmp_path / "none")).count() == 0

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ from valuecraft.llm.common import staged
 
 ROUNDS = 6
 
+# Most tasks that write shards; each writes a range of them.
+MAX_TASKS = 20_000
+
 
 def _mixed(half: np.ndarray, key: np.uint64) -> np.ndarray:
     x = (half ^ key) * np.uint64(0x9E3779B97F4A7C15)
@@ -47,41 +50,40 @@ def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
 def _sequences(shared, length: int, end_id: int, dtype: np.dtype):
     """Per partition: its documents' ids end to end, cut every ``length`` ids; the last sequence is padded with ``end_id``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, list[dict]]]:
-        parts, pieces, filled = [], [], 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        parts, filled = [], 0
         for b in batches:
-            docs = b.column(0).to_pylist()
-            for doc, ids in zip(docs, shared.value.encode(b.column(1).to_pylist())):
+            for ids in shared.value.encode(b.column(1).to_pylist()):
                 ids, start = np.append(ids, end_id).astype(dtype), 0
                 while start < ids.size:
                     size = min(length - filled, ids.size - start)
                     parts.append(ids[start : start + size])
-                    pieces.append({"doc_id": doc, "start": start, "length": size, "offset": filled})
                     start, filled = start + size, filled + size
                     if filled == length:
-                        yield np.concatenate(parts).tobytes(), pieces
-                        parts, pieces, filled = [], [], 0
+                        yield np.concatenate(parts).tobytes()
+                        parts, filled = [], 0
         if filled:
-            yield np.concatenate([*parts, np.full(length - filled, end_id, dtype)]).tobytes(), pieces
+            yield np.concatenate([*parts, np.full(length - filled, end_id, dtype)]).tobytes()
 
     return run
 
 
 def write_in_training_order(docs: DataFrame, vocabulary: ByteBpe, folder: str, length: int = 2048, per_shard: int = 8192, seed: int = 0, end_id: int = 1) -> DataFrame:
-    """Tokenize all documents and write their sequences to ``folder`` in a shuffled, reproducible order.
+    """Tokenize all documents and write their sequences to the new ``folder`` in a shuffled, reproducible order.
 
     Each sequence gets a global slot by a keyed permutation. Shard ``i`` is the
-    file ``shard-<i>.bin`` with the slots from ``i * per_shard`` on, each of them
-    ``length`` little-endian ids of 2 bytes (4 for large vocabularies), so a
-    reader that stopped at slot s goes on at byte (s % per_shard) * record size.
-    A file appears under its name when it is complete, and a task that runs
-    again writes the same bytes.
+    one file in ``shard=<i>`` with the slots from ``i * per_shard`` on. A record is
+    ``length`` little-endian ids of 2 bytes (4 for large vocabularies) and one
+    zero id that ends it, so a reader that stopped at slot s goes on at byte
+    (s % per_shard) * record size. Spark writes the files, to any file system it
+    knows, and they appear when all are complete.
 
     Returns one row per piece of a document: ``doc_id``, ``start``, ``length``,
     ``slot``, ``offset`` in the slot and ``shard``. Null and empty texts are
-    their end id alone. ``docs`` is read twice (first to count, which needs less
-    disk than keeping the ids) and must give the same partitions both times, as
-    stored tables do; a difference stops the job.
+    their end id alone; without documents nothing is written. ``docs`` is read
+    twice (first to count, which needs less disk than keeping the ids) and must
+    give the same partitions both times, as stored tables do; a difference stops
+    the job.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
@@ -90,63 +92,51 @@ def write_in_training_order(docs: DataFrame, vocabulary: ByteBpe, folder: str, l
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = sum(x.size + 1 for b in batches for x in shared.value.encode(b.column(1).to_pylist()))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [-(-tokens // length)]})
+        part, at = TaskContext.get().partitionId(), 0
+        for b in batches:
+            tokens = np.array([x.size + 1 for x in shared.value.encode(b.column(1).to_pylist())], np.int64)
+            ends = at + np.cumsum(tokens)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(tokens.size, part)), b.column(0), pa.array(ends - tokens), pa.array(ends)], ["part", "doc_id", "first", "last"])
+            at = int(ends[-1]) if ends.size else at
 
+    # Where each document lies in the ids of its partition, and from these one total per partition.
+    spans = staged(docs.mapInArrow(count, "part long, doc_id long, first long, last long"), "token-spans")
     starts, total = {}, 0
-    for part, n in sorted(map(tuple, docs.mapInArrow(count, "part long, n long").collect())):
+    for part, n in sorted(map(tuple, spans.groupBy("part").agg(F.ceil(F.max("last") / length)).collect())):
         starts[part] = (total, n)
         total += n
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, expected = starts[TaskContext.get().partitionId()]
-        done, rows = 0, []
-
-        def batch() -> pa.RecordBatch:
-            slots = permuted(np.arange(first + done - len(rows), first + done), total, seed)
-            ids, pieces = zip(*rows)
-            return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(slots // per_shard), pa.array(ids, pa.binary()), pa.array(pieces, piece_type)], ["slot", "shard", "ids", "pieces"])
-
-        for row in cut(batches):
-            rows.append(row)
-            done += 1
-            if len(rows) == 1024:
-                yield batch()
-                rows = []
-        if rows:
-            yield batch()
-        if done != expected:
+        at, expected = starts.get(TaskContext.get().partitionId(), (0, 0))
+        end = at + expected
+        sequences = cut(batches)
+        while rows := list(islice(sequences, 1024)):
+            if at + len(rows) > end:
+                break
+            slots = permuted(np.arange(at, at + len(rows)), total, seed)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(rows, pa.binary())], ["slot", "ids"])
+            at += len(rows)
+        if rows or at != end:
             raise ValueError("the documents changed between two reads; store them as a table first")
 
-    piece_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("offset", pa.int64())]))
-    piece_ddl = "array<struct<doc_id: bigint, start: bigint, length: bigint, offset: bigint>>"
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(folder)
-        out, shard, name = None, None, ""
-
-        def close() -> None:
-            out.close()
-            store.move(name, f"{root}/shard-{shard:06d}.bin")
-
+    def slots_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at, ids in zip(b.column(1).to_pylist(), b.column(2)):
-                if at != shard:
-                    if out:
-                        close()
-                    shard, name = at, f"{root}/.shard-{at:06d}-{uuid.uuid4().hex}"
-                    out = store.open_output_stream(name)
-                out.write(ids.as_buffer())
-            yield b.select(["slot", "shard", "pieces"])
-        if out:
-            close()
-
-    from valuecraft.sources.storage import make_dirs
-
-    make_dirs(spark, folder)
-    placed = docs.mapInArrow(place, f"slot long, shard long, ids binary, pieces {piece_ddl}")
-    ordered = placed.repartition("shard").sortWithinPartitions("slot")
-    written = staged(ordered.mapInArrow(write, f"slot long, shard long, pieces {piece_ddl}"), "training-order")
-    return written.select("slot", "shard", F.explode("pieces").alias("piece")).select("piece.doc_id", "piece.start", "piece.length", "slot", "piece.offset", F.col("shard").cast("int"))
+            slots = permuted(b.column("sequence").to_numpy(), total, seed)
+            yield b.set_column(b.schema.get_field_index("sequence"), "slot", pa.array(slots))
+
+    if total:
+        # Whole shards, in slot order, to each task.
+        shards = -(-total // per_shard)
+        tasks = min(shards, MAX_TASKS)
+        shard = F.expr(f"slot div {per_shard}")
+        ranges = docs.mapInArrow(place, "slot long, ids binary").repartitionById(tasks, (shard * tasks / shards).cast("int"))
+        records = ranges.withColumn("shard", shard).sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))
+        records.write.partitionBy("shard").option("lineSep", "\0" * dtype.itemsize).text(folder)
+
+    firsts = spark.createDataFrame([(part, first) for part, (first, _) in starts.items()], "part long, before long")
+    sequence = F.explode(F.sequence(F.expr(f"first div {length}"), F.expr(f"(last - 1) div {length}")))
+    pieces = spans.join(F.broadcast(firsts), "part").select("doc_id", "first", "last", "before", sequence.alias("nth"))
+    begin, end = F.greatest("first", F.col("nth") * length), F.least("last", (F.col("nth") + 1) * length)
+    pieces = pieces.select("doc_id", (begin - F.col("first")).alias("start"), (end - begin).alias("length"), (F.col("before") + F.col("nth")).alias("sequence"), (begin % length).alias("offset"))
+    placed = pieces.mapInArrow(slots_of, "doc_id long, start long, length long, slot long, offset long")
+    return placed.select("doc_id", "start", "length", "slot", "offset", F.expr(f"int(slot div {per_shard})").alias("shard"))
