@@ -19,3 +19,20 @@ def test_scoring_finds_the_saved_model(spark, monkeypatch, tmp_path):
     assert modeling.saved_model_path(spark, DATA, root=str(tmp_path)) == path
     scored = scoring.score_requests_batch(spark, DATA, model_path=path)
     assert scored.where("(error IS NULL) = (prediction IS NULL)").count() == 0
+
+
+def test_changed_order_lines_need_a_new_model(spark, monkeypatch, tmp_path):
+    trained = []
+
+    def train(spark, base_dir, region, root):
+        trained.append(f"model {len(trained)}")
+        modeling.publish(spark, modeling._model_name(spark, base_dir, region), trained[-1], root)
+        return None, trained[-1]
+
+    monkeypatch.setattr(modeling, "train_ltv_model", train)
+    lines = spark.range(3)
+    lines.write.parquet(str(tmp_path / "order_lines.parquet"))
+    found = [modeling.saved_model_path(spark, str(tmp_path), root=str(tmp_path / "out")) for _ in range(2)]
+    lines.write.mode("append").parquet(str(tmp_path / "order_lines.parquet"))
+    found += [modeling.saved_model_path(spark, str(tmp_path), root=str(tmp_path / "out")) for _ in range(2)]
+    assert found == ["model 0", "model 0", "model 1", "model 1"]

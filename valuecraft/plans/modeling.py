@@ -43,7 +43,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuecraft.config import DEFAULT_REGION, SPLIT_SEED, TEST_SHARE, scratch_dir
+from valuecraft.config import DEFAULT_REGION, SPLIT_SEED, TEST_SHARE, scratch_dir, table_path
 from valuecraft.functions.columns import hash_fraction_bucket, segment_code
 from valuecraft.operators import evaluation as E
 from valuecraft.operators.boosting import SoftmaxTrees
@@ -52,6 +52,7 @@ from valuecraft.operators.trees import predict_by_trees
 from valuecraft.plans.labels import label_table
 from valuecraft.plans.segments import region_lines
 from valuecraft.sources.sinks import checkpointed, publish, published, source_name, write_and_read
+from valuecraft.sources.storage import state_of
 
 FEATURES = (
     "recency",
@@ -375,6 +376,11 @@ def load_ltv_model(spark: SparkSession, path: str):
     return model, fits
 
 
+def _model_name(spark: SparkSession, base_dir: str, region: str) -> str:
+    """Name to publish the model under; order lines that changed since give another one."""
+    return source_name("ltv-model", base_dir, region, state_of(spark, table_path(base_dir, "order_lines")))
+
+
 def train_ltv_model(
     spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION, output_root: str | None = None
 ) -> tuple[DataFrame, str]:
@@ -383,6 +389,7 @@ def train_ltv_model(
     The saved model is published last, so :func:`saved_model_path` finds it
     from any process. Returns ``(accuracy per split, saved path)``.
     """
+    name = _model_name(spark, base_dir, region)
     table, model_parts = labelled_model_inputs(spark, base_dir, region)
     data = features_from_labels(table).withColumn("split", split_of()).persist(StorageLevel.MEMORY_AND_DISK)
     train = data.filter(F.col("split") == "train")
@@ -392,7 +399,7 @@ def train_ltv_model(
     report = E.accuracy_by_split(model.transform(_prepared(data)))
     report.coalesce(1).write.parquet(f"{path}/accuracy")
     data.unpersist()
-    publish(spark, source_name("ltv-model", base_dir, region), path, output_root)
+    publish(spark, name, path, output_root)
     return spark.read.schema(report.schema).parquet(f"{path}/accuracy"), path
 
 
@@ -403,8 +410,8 @@ def train_ltv_model_report(spark: SparkSession, base_dir: str, region: str = DEF
 
 
 def saved_model_path(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION, root: str | None = None) -> str:
-    """Location of the model last saved for this data and region; trains one if there is none."""
-    return published(spark, source_name("ltv-model", base_dir, region), root) or train_ltv_model(spark, base_dir, region, root)[1]
+    """Location of the model last saved for this region and the order lines as they are now; trains one if there is none."""
+    return published(spark, _model_name(spark, base_dir, region), root) or train_ltv_model(spark, base_dir, region, root)[1]
 
 
 def predict_classes(spark: SparkSession, base_dir: str, region: str = DEFAULT_REGION) -> DataFrame:

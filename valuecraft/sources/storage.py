@@ -7,6 +7,8 @@ layer Spark itself writes with, so a path means the same thing here as in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def state_of(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and times of all files under ``path``; another one once the data is written anew or added to."""
+    fs, p, _ = _fs_and_path(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p, jvm = _fs_and_path(spark, path)
     stream = fs.open(p)
