@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from valuecraft.llm.pieces import PieceEncoder
+from valuecraft.llm.pieces import MAX_LETTERS, PieceEncoder
 
 # Pieces given to the tokenizer library in one call, and rows of one result batch.
 PIECES_AT_ONCE = 20_000
@@ -42,10 +42,15 @@ def _parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes] | None:
 
 
 class ByteBpe:
-    """A byte-level BPE vocabulary that tasks can share; made from a vocabulary file read once, where the job starts."""
+    """A byte-level BPE vocabulary that tasks can share; made from a vocabulary file read once, where the job starts.
 
-    def __init__(self, definition: str) -> None:
+    Each worker remembers pieces with up to ``max_letters`` characters together.
+    More of them save time and cost about 12 bytes of memory each.
+    """
+
+    def __init__(self, definition: str, max_letters: int = MAX_LETTERS) -> None:
         self._definition = definition
+        self._max_letters = max_letters
         vocabulary = json.loads(definition)["model"]["vocab"]
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         tokens = [b""] * (max(vocabulary.values()) + 1)
@@ -58,10 +63,10 @@ class ByteBpe:
         self._encoder: PieceEncoder | None = None
 
     @classmethod
-    def from_json(cls, path: str) -> ByteBpe:
+    def from_json(cls, path: str, max_letters: int = MAX_LETTERS) -> ByteBpe:
         """From a ``tokenizers`` file of a byte-level BPE with the usual split pattern."""
         with open(path, encoding="utf-8") as f:
-            return cls(f.read())
+            return cls(f.read(), max_letters)
 
     @classmethod
     def from_ranks(cls, path: str) -> ByteBpe:
@@ -95,7 +100,7 @@ class ByteBpe:
                 lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
             return np.concatenate(ids), np.concatenate(lengths)
 
-        return PieceEncoder(encode)
+        return PieceEncoder(encode, self._max_letters)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text; a null text has none. A worker keeps the pieces it has met."""

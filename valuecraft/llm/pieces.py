@@ -91,10 +91,14 @@ def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes batches of texts; ``encode_pieces`` gives all ids of a list of pieces, and how many each piece has."""
+    """Encodes batches of texts; ``encode_pieces`` gives all ids of a list of pieces, and how many each piece has.
 
-    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+    It remembers pieces with up to ``max_letters`` characters together.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_letters: int = MAX_LETTERS) -> None:
         self._encode = encode_pieces
+        self._max_letters = max_letters
         self._forget()
 
     def _forget(self) -> None:
@@ -153,7 +157,7 @@ class PieceEncoder:
         missing = np.flatnonzero(rows < 0)
         if missing.size:
             new, where = np.unique(keys[missing], return_index=True)
-            if self._index.size + new.size > MAX_PIECES or self._letter_ends[-1] > MAX_LETTERS:
+            if self._index.size + new.size > MAX_PIECES or self._letter_ends[-1] > self._max_letters:
                 self._forget()
                 new, where = np.unique(keys, return_index=True)
                 missing = np.arange(keys.size)

@@ -84,7 +84,8 @@ def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_order(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None, folder: str | None = None) -> DataFrame:
     """Write all documents as shards of token sequences in training order; tells where every piece went."""
-    vocabulary = bytebpe.ByteBpe.from_json(_vocabulary(tokenizer_dir, "byte_bpe_50k.json"))
+    # Every text is tokenized twice and nothing else is kept in memory, so more pieces are worth remembering.
+    vocabulary = bytebpe.ByteBpe.from_json(_vocabulary(tokenizer_dir, "byte_bpe_50k.json"), max_letters=1 << 24)
     return ordering.write_in_training_order(_documents(spark, base_dir), vocabulary, folder or scratch_dir(spark, "token-shards", create=False))
 
 
