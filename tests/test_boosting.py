@@ -81,3 +81,16 @@ def test_trees_equal_a_plain_version(spark, monkeypatch, few_tasks):
     want = {tuple(r): s for r, s in zip(x.tolist(), plain_scores(x, y, 5, 3))}
     for r in got.itertuples():
         assert [r.score_0, r.score_1, r.score_2] == pytest.approx(list(want[r.a, r.b, r.c]), abs=1e-7)
+
+
+def test_cells_of_a_partition_are_kept_as_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "CELLS_PER_BLOCK", 40)
+    cells = spark.createDataFrame([(bytes([i, 7]), float(i), 1.0) for i in range(100)], "cell binary, n_0 double, n_1 double").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        blocks = cells.mapInArrow(boosting.in_blocks, boosting.BLOCKS).toArrow()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    x, counts, scores = map(np.concatenate, zip(*boosting._blocks(blocks.to_batches(), 2, 2)))
+    assert blocks.num_rows == 3 and not scores.any()
+    assert sorted(x[:, 0]) == list(range(100)) and (counts == np.column_stack([x[:, 0], np.ones(100)])).all()
